@@ -59,8 +59,10 @@ def merge_grants(grants: DataFrame, objects: DataFrame, principal: str = "analys
     new = tables.select(F.inline(F.array(
         F.struct(F.lit("SELECT").alias("privilege"), F.lit("TABLE").alias("object_type"),
                  F.col("t").alias("object_name")),
-        F.struct(F.lit("USAGE"), F.lit("SCHEMA"), schema_of("t")),
-        F.struct(F.lit("USAGE"), F.lit("CATALOG"), catalog_of("t")))))
+        F.struct(F.lit("USAGE").alias("privilege"), F.lit("SCHEMA").alias("object_type"),
+                 schema_of("t").alias("object_name")),
+        F.struct(F.lit("USAGE").alias("privilege"), F.lit("CATALOG").alias("object_type"),
+                 catalog_of("t").alias("object_name")))))
     new = new.select(F.lit(who).alias("principal"), *GRANT_COLUMNS[1:])
     return normalize_grants(grants).unionByName(new).distinct()
 
@@ -78,7 +80,8 @@ def grants_on_objects(grants: DataFrame, objects: DataFrame, object_type: str =
 def orphan_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Distinct grants on objects missing from the catalog inventory."""
     known = objects.select(F.lower("object_name").alias("object_name")).distinct()
-    return normalize_grants(grants).distinct().join(known, "object_name", "left_anti")
+    return (normalize_grants(grants).distinct().join(known, "object_name", "left_anti")
+            .select(*GRANT_COLUMNS))
 
 
 def grant_usage_gaps(grants: DataFrame) -> DataFrame:
@@ -89,7 +92,8 @@ def grant_usage_gaps(grants: DataFrame) -> DataFrame:
              .select("principal", F.col("object_name").alias("table_name")).distinct())
     needed = reads.select("principal", "table_name", F.inline(F.array(
         F.struct(F.lit("schema").alias("missing_on"), schema_of("table_name").alias("object_name")),
-        F.struct(F.lit("catalog"), catalog_of("table_name")))))
+        F.struct(F.lit("catalog").alias("missing_on"),
+                 catalog_of("table_name").alias("object_name")))))
     usage = (g.where(F.col("privilege").isin("USAGE", ALL))
              .select("principal", "object_name").distinct())
     return needed.join(usage, ["principal", "object_name"], "left_anti").select(
@@ -137,8 +141,8 @@ def effective_table_access(grants: DataFrame, members: DataFrame, objects: DataF
               .select(F.lower("object_name").alias("table_name")).distinct())
     ancestors = tables.select("table_name", F.inline(F.array(
         F.struct(F.lit(0).alias("level"), F.col("table_name").alias("object_name")),
-        F.struct(F.lit(1), schema_of("table_name")),
-        F.struct(F.lit(2), catalog_of("table_name")))))
+        F.struct(F.lit(1).alias("level"), schema_of("table_name").alias("object_name")),
+        F.struct(F.lit(2).alias("level"), catalog_of("table_name").alias("object_name")))))
     usage = F.col("privilege").isin("USAGE", ALL)
     flags = (ancestors.join(held, "object_name")
              .groupBy("user_name", "table_name")

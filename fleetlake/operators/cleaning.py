@@ -186,3 +186,50 @@ def preview(raw: DataFrame, n: int = 20) -> DataFrame:
     """A repeatable first page in arrival order (a top-n, not a full sort)."""
     order = ["received_at", "source_file", "turbine_id", "timestamp", "msg_seq", "energy"]
     return raw.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+
+
+# --------------------------------------------------------------------------
+# Master-data checks
+# --------------------------------------------------------------------------
+
+def coordinate_problems(turbines: DataFrame) -> DataFrame:
+    """Each turbine coordinate that is missing, a sentinel, not a number or out of range."""
+    rows = turbines.select("turbine_id", "lat", "long").distinct()
+    cells = rows.select("turbine_id", F.inline(F.array(
+        F.struct(F.lit("lat").alias("column_name"), F.col("lat").alias("value"),
+                 F.lit(90.0).alias("bound")),
+        F.struct(F.lit("long").alias("column_name"), F.col("long").alias("value"),
+                 F.lit(180.0).alias("bound")))))
+    text = F.trim("value")
+    number = parse_double("value")
+    problem = (F.when(F.col("value").isNull() | (text == ""), F.lit("missing"))
+               .when(F.upper(text) == "ERROR", F.lit("sentinel"))
+               .when(number.isNull(), F.lit("unparseable"))
+               .when(F.abs(number) > F.col("bound"), F.lit("out_of_range")))
+    return (cells.withColumn("problem", problem).where(F.col("problem").isNotNull())
+            .select("turbine_id", "column_name", "value", "problem"))
+
+
+def orphan_references(readings: DataFrame, status: DataFrame, part_lines: DataFrame,
+                      changes: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Turbine ids used by other feeds but unknown to the master data.
+
+    Each source is counted per id first, so the anti-join against the known
+    ids works on one row per (source, id).
+    """
+    from fleetlake.operators.parts import parse_part_lines
+
+    parsed_parts = parse_part_lines(part_lines).where("parsed")
+    used = (readings.select(F.lit("readings").alias("source"), normalize_id("turbine_id").alias("id"))
+            .unionByName(status.select(F.lit("status").alias("source"),
+                                       normalize_id("turbine_id").alias("id")))
+            .unionByName(parsed_parts.select(F.lit("parts").alias("source"),
+                                             normalize_id("turbine_id").alias("id")))
+            .unionByName(changes.select(F.lit("changes").alias("source"),
+                                        normalize_id("turbine_id").alias("id"))))
+    counts = (used.where(F.col("id").isNotNull()).groupBy("source", "id")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    known = (turbines.select(normalize_id("turbine_id").alias("id"))
+             .where(F.col("id").isNotNull()).distinct())
+    return (counts.join(known, "id", "left_anti")
+            .select("source", F.col("id").alias("turbine_id"), "rows"))

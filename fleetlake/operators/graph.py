@@ -39,8 +39,9 @@ def bfs(edges: DataFrame, start: DataFrame, node_cols: list[str],
     frontier = start.select(*node_cols).distinct()
     reached = None
     for step in range(1, max_rounds + 1):
-        nxt = (frontier.join(e, [frontier[c] == e[s] for c, s in zip(node_cols, src)])
-               .select(*[e[d].alias(c) for d, c in zip(dst, node_cols)]).distinct())
+        cond = [F.col(c) == F.col(s) for c, s in zip(node_cols, src)]
+        nxt = (frontier.join(e, cond)
+               .select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]).distinct())
         if reached is not None:
             nxt = nxt.join(reached.select(*node_cols), node_cols, "left_anti")
         nxt = _cut(nxt.withColumn("distance", F.lit(step)), step)
@@ -67,7 +68,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reached = _cut(frontier.withColumn("distance", F.lit(1)), CHECKPOINT_EVERY)
     frontier = reached.select("origin", "node")
     for step in range(2, max_rounds + 1):
-        nxt = (frontier.join(e, frontier["node"] == e["src"])
+        nxt = (frontier.join(e, F.col("node") == F.col("src"))
                .select("origin", F.col("dst").alias("node")).distinct()
                .join(reached.select("origin", "node"), ["origin", "node"], "left_anti"))
         nxt = _cut(nxt.withColumn("distance", F.lit(step)), step)

@@ -104,3 +104,14 @@ def count_named_table(spark: SparkSession, folder: str,
     for name in ("turbine_readings", "turbines", "turbine_status"):
         read_table(spark, folder, name).createOrReplaceTempView(name)
     return analytics.count_named_table(spark, table_name)
+
+
+def orphan_turbine_references(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.orphan_references(
+        raw_readings(spark, folder), read_table(spark, folder, "turbine_status"),
+        read_table(spark, folder, "part_records"), read_table(spark, folder, "turbine_changes"),
+        read_table(spark, folder, "turbines"))
+
+
+def coordinate_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.coordinate_problems(read_table(spark, folder, "turbines"))
