@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 # suffixes such as 1.5d are not numbers here.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The characters such a number may contain.  Text made only of these parses
+# as a number exactly when it matches DECIMAL_TEXT, so a cheap character
+# filter followed by a cast gives the same result as the regular expression.
+DECIMAL_CHARS = "0123456789+-.eE"
+
 # The only accepted event-time layout: yyyy-MM-dd HH:mm:ss.SSS.
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -27,6 +32,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal_chars_only(text: Column) -> Column:
+    return F.translate(text, DECIMAL_CHARS, "") == ""
+
+
 def is_decimal_text(c) -> Column:
     """True when the trimmed text is a decimal number; NULL for NULL input."""
     return F.trim(_col(c)).rlike(DECIMAL_TEXT)
@@ -35,8 +44,8 @@ def is_decimal_text(c) -> Column:
 def parse_double(c) -> Column:
     """Trimmed decimal text as DOUBLE; anything else, and overflow, is NULL."""
     text = F.trim(_col(c))
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.when(_decimal_chars_only(text), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_float(c) -> Column:
@@ -47,7 +56,7 @@ def parse_float(c) -> Column:
 def parse_decimal(c, dtype: str = EXACT_DECIMAL) -> Column:
     """Trimmed decimal text as an exact DECIMAL; NULL when it does not fit."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(dtype))
+    return F.when(_decimal_chars_only(text), text.try_cast(dtype))
 
 
 def parse_event_time(c) -> Column:

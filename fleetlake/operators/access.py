@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_upper
 from fleetlake.operators.graph import transitive_closure
 
@@ -245,3 +246,67 @@ def schema_object_listing(objects: DataFrame) -> DataFrame:
     return out.select("schema_name", "catalog_name",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("tables", "volumes", "functions")])
+
+
+# Reference SQL (DuckDB dialect) stating the same answers over the raw tables.
+
+MERGE_GRANTS_SQL = f"""
+WITH g AS ({_q.NORMALIZED_GRANTS_SQL}),
+t AS (SELECT lower(object_name) AS t FROM catalog_objects
+      WHERE upper(trim(object_type)) = 'TABLE' AND ends_with(lower(object_name), '.turbine'))
+SELECT DISTINCT * FROM (
+  SELECT principal, privilege, object_type, object_name FROM g
+  UNION ALL SELECT 'analysts', 'SELECT', 'TABLE', t FROM t
+  UNION ALL SELECT 'analysts', 'USAGE', 'SCHEMA',
+                   split_part(t, '.', 1) || '.' || split_part(t, '.', 2) FROM t
+  UNION ALL SELECT 'analysts', 'USAGE', 'CATALOG', split_part(t, '.', 1) FROM t) u
+"""
+
+GRANTS_ON_OBJECTS_SQL = f"""
+WITH g AS ({_q.NORMALIZED_GRANTS_SQL})
+SELECT object_name, principal, privilege, count(*) AS granted_count FROM g
+WHERE object_name IN (SELECT lower(object_name) FROM catalog_objects
+                      WHERE upper(trim(object_type)) = 'VOLUME')
+GROUP BY 1, 2, 3
+"""
+
+ORPHAN_GRANTS_SQL = f"""
+WITH g AS ({_q.NORMALIZED_GRANTS_SQL})
+SELECT DISTINCT principal, privilege, object_type, object_name FROM g
+WHERE object_name NOT IN (SELECT lower(object_name) FROM catalog_objects)
+"""
+
+GRANT_USAGE_GAPS_SQL = f"""
+WITH g AS ({_q.NORMALIZED_GRANTS_SQL}),
+reads AS (SELECT DISTINCT principal, object_name AS table_name FROM g
+          WHERE object_type = 'TABLE' AND privilege IN ('SELECT', 'ALL PRIVILEGES')),
+needed AS (
+  SELECT principal, table_name, 'schema' AS missing_on,
+         split_part(table_name, '.', 1) || '.' || split_part(table_name, '.', 2) AS object_name
+  FROM reads
+  UNION ALL SELECT principal, table_name, 'catalog', split_part(table_name, '.', 1) FROM reads)
+SELECT n.* FROM needed n
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.principal = n.principal
+                  AND g.object_name = n.object_name AND g.privilege IN ('USAGE', 'ALL PRIVILEGES'))
+"""
+
+GROUP_MEMBERSHIP_CLOSURE_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT lower(trim(member)) AS src, lower(trim(group_name)) AS dst FROM group_members),
+walk(member, group_name, depth) AS (
+  SELECT src, dst, 1 FROM edges
+  UNION
+  SELECT w.member, e.dst, w.depth + 1 FROM walk w JOIN edges e ON w.group_name = e.src
+  WHERE w.depth < (SELECT count(*) FROM edges))
+SELECT member, group_name, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
+"""
+
+SCHEMA_OBJECT_LISTING_SQL = """
+SELECT s.object_name AS schema_name, s.parent_name AS catalog_name,
+       count_if(upper(trim(c.object_type)) = 'TABLE') AS tables,
+       count_if(upper(trim(c.object_type)) = 'VOLUME') AS volumes,
+       count_if(upper(trim(c.object_type)) = 'FUNCTION') AS functions
+FROM catalog_objects s LEFT JOIN catalog_objects c ON c.parent_name = s.object_name
+WHERE upper(trim(s.object_type)) = 'SCHEMA'
+GROUP BY 1, 2
+"""

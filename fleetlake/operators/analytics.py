@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parse import parse_decimal, parse_double
+from fleetlake.functions import sql_text as _q
 from fleetlake.operators.ordered import lag_within
 
 
@@ -93,13 +94,15 @@ def energy_delta(bronze: DataFrame) -> DataFrame:
     """Previous energy of the same turbine and the change from it.
 
     Rows are ordered per turbine by the timestamp text (NULL first), then
-    msg_seq, received_at and source_file.  The computation is bucketed by
+    msg_seq, received_at and source_file (then the energy text, so rows tied
+    on all of these still get one repeatable order).  The computation is bucketed by
     the first 13 characters of the timestamp text (its hour), which is
     monotone in text order, so a busy turbine spreads over many tasks.
     """
     parsed = bronze.select("turbine_id", "timestamp", parse_double("energy").alias("energy"),
-                           "msg_seq", "received_at", "source_file")
-    order = ["timestamp", "msg_seq", "received_at", "source_file"]
+                           "msg_seq", "received_at", "source_file",
+                           F.col("energy").alias("energy_text"))
+    order = ["timestamp", "msg_seq", "received_at", "source_file", "energy_text"]
     out = lag_within(parsed, ["turbine_id"], order, ["energy"],
                      F.substring("timestamp", 1, 13), prefix="previous_")
     return out.select("turbine_id", "timestamp", "energy", "previous_energy",
@@ -167,3 +170,73 @@ def count_named_table(spark: SparkSession, table_name: str | None) -> DataFrame:
     return spark.sql(
         "SELECT CAST(:name AS STRING) AS table_name, count(*) AS row_count "
         "FROM IDENTIFIER(:name)", args={"name": table_name})
+
+
+# Reference SQL (DuckDB dialect) over the bronze readings, as the tests use it.
+
+SENSOR_AB_TOTAL_SQL = f"""
+SELECT turbine_id, sensor_A, sensor_B, energy, {_q.num('sensor_A')} + {_q.num('sensor_B')}
+       AS total_sensor_ab
+FROM turbine_readings
+"""
+
+LOW_ENERGY_READINGS_SQL = f"""
+SELECT turbine_id, timestamp, energy FROM turbine_readings
+WHERE {_q.num('energy')} < 0.0029 AND {_q.num('sensor_A')} > -1.0
+"""
+
+BELOW_MEAN_FOR_TURBINES_SQL = f"""
+WITH busiest AS (
+  SELECT turbine_id FROM turbine_readings WHERE turbine_id IS NOT NULL
+  GROUP BY turbine_id ORDER BY count(*) DESC, turbine_id LIMIT 2)
+SELECT turbine_id, energy FROM turbine_readings
+WHERE turbine_id IN (SELECT turbine_id FROM busiest)
+  AND {_q.exact('energy')} < (SELECT avg({_q.exact('energy')}) FROM turbine_readings)
+"""
+
+SENSOR_D_VS_TURBINE_MEAN_SQL = f"""
+WITH means AS (SELECT turbine_id, avg({_q.num('sensor_D')}) AS avg_sensor_D
+               FROM turbine_readings GROUP BY turbine_id)
+SELECT r.turbine_id, {_q.num('r.sensor_D')} AS sensor_D, m.avg_sensor_D
+FROM turbine_readings r JOIN means m ON r.turbine_id = m.turbine_id
+ORDER BY r.turbine_id, sensor_D DESC NULLS LAST
+"""
+
+TURBINE_MEAN_ENERGY_SQL = f"""
+SELECT turbine_id, CAST(round(avg({_q.exact('energy')}), 6) AS DOUBLE) AS avg_energy
+FROM turbine_readings GROUP BY turbine_id ORDER BY avg_energy DESC NULLS LAST
+"""
+
+ENERGY_DELTA_SQL = f"""
+SELECT turbine_id, timestamp, energy, previous_energy, energy - previous_energy AS delta_energy
+FROM (SELECT turbine_id, timestamp, {_q.num('energy')} AS energy,
+             lag({_q.num('energy')}) OVER (
+               PARTITION BY turbine_id
+               ORDER BY timestamp NULLS FIRST, msg_seq, received_at, source_file,
+                        energy NULLS FIRST)
+               AS previous_energy
+      FROM turbine_readings) d
+"""
+
+ENERGY_LEVEL_BANDS_SQL = f"""
+SELECT turbine_id, energy,
+       CASE WHEN {_q.num('energy')} > 0.1 THEN 'High' WHEN {_q.num('energy')} < 0.1 THEN 'Low'
+            WHEN {_q.num('energy')} = 0.1 THEN 'Normal' END AS energy_level
+FROM turbine_readings
+"""
+
+ENERGY_LEVEL_FUNCTION_SQL = f"""
+SELECT turbine_id, energy,
+       CASE WHEN {_q.num('energy')} > 0.1 THEN 'High' WHEN {_q.num('energy')} < 0.1 THEN 'Low'
+            ELSE 'Normal' END AS energy_level
+FROM turbine_readings
+"""
+
+USER_SCHEMA_NAMES_SQL = """
+SELECT DISTINCT member, replace(split_part(member, '@', 1), '.', '_') || '_schema' AS schema_name
+FROM group_members WHERE member_type = 'USER'
+"""
+
+COUNT_NAMED_TABLE_SQL = """
+SELECT 'turbine_readings' AS table_name, count(*) AS row_count FROM turbine_readings
+"""

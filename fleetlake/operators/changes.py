@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_id, normalize_upper, parse_double
 from fleetlake.operators.fleet import turbine_dim
 
@@ -92,3 +93,59 @@ def scd2_history(changes: DataFrame) -> DataFrame:
             .where(F.col("op").isin("INSERT", "UPDATE"))
             .select("turbine_id", "seq", *ATTRS, F.col("changed_at").alias("valid_from"),
                     "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+# Reference SQL (DuckDB dialect) stating the same answers over the raw tables.
+
+_BASE = f"""
+SELECT turbine_id, model, site, country, {_q.num('lat')} AS lat, {_q.num('long')} AS long,
+       rated_kw FROM ({_q.TURBINE_DIM_SQL}) d
+"""
+
+_LATEST = """
+SELECT turbine_id, op, seq, model, site, lat, long, rated_kw FROM (
+  SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY seq DESC) AS pick FROM (
+    SELECT DISTINCT nullif(lower(trim(turbine_id)), '') AS turbine_id, upper(trim(op)) AS op, seq,
+           model, site, lat, long, rated_kw
+    FROM turbine_changes) c
+  WHERE turbine_id IS NOT NULL) r
+WHERE pick = 1
+"""
+
+APPLY_CHANGES_SQL = f"""
+WITH b AS ({_BASE}), c AS ({_LATEST})
+SELECT coalesce(c.turbine_id, b.turbine_id) AS turbine_id,
+       CASE WHEN c.op IS NOT NULL THEN c.model ELSE b.model END AS model,
+       CASE WHEN c.op IS NOT NULL THEN c.site ELSE b.site END AS site,
+       b.country,
+       CASE WHEN c.op IS NOT NULL THEN c.lat ELSE b.lat END AS lat,
+       CASE WHEN c.op IS NOT NULL THEN c.long ELSE b.long END AS long,
+       CASE WHEN c.op IS NOT NULL THEN c.rated_kw ELSE b.rated_kw END AS rated_kw,
+       c.seq AS last_seq
+FROM b FULL OUTER JOIN c ON b.turbine_id = c.turbine_id
+WHERE c.op IS NULL OR c.op <> 'DELETE'
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({_BASE}), n AS ({APPLY_CHANGES_SQL})
+SELECT coalesce(o.turbine_id, n.turbine_id) AS turbine_id,
+       CASE WHEN o.turbine_id IS NULL THEN 'inserted' WHEN n.turbine_id IS NULL THEN 'deleted'
+            ELSE 'updated' END AS change_type,
+       n.model, n.site, n.lat, n.long, n.rated_kw
+FROM o FULL OUTER JOIN n ON o.turbine_id = n.turbine_id
+WHERE o.turbine_id IS NULL OR n.turbine_id IS NULL
+   OR o.model IS DISTINCT FROM n.model OR o.site IS DISTINCT FROM n.site
+   OR o.country IS DISTINCT FROM n.country OR o.lat IS DISTINCT FROM n.lat
+   OR o.long IS DISTINCT FROM n.long OR o.rated_kw IS DISTINCT FROM n.rated_kw
+"""
+
+SCD2_HISTORY_SQL = """
+WITH f AS (SELECT DISTINCT nullif(lower(trim(turbine_id)), '') AS turbine_id,
+                  upper(trim(op)) AS op, seq, changed_at, model, site, lat, long, rated_kw
+           FROM turbine_changes),
+v AS (SELECT *, lead(changed_at) OVER (PARTITION BY turbine_id ORDER BY seq) AS valid_to
+      FROM f WHERE turbine_id IS NOT NULL)
+SELECT turbine_id, seq, model, site, lat, long, rated_kw, changed_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM v WHERE op IN ('INSERT', 'UPDATE')
+"""

@@ -12,17 +12,17 @@ the analytic jobs use:
 * rows equal in (turbine_id, ts, msg_seq) are one reading, kept from the
   earliest received copy (then the smallest source file).
 
-Everything is a single scan plus one hash aggregation on the reading key, so
-re-deliveries are collapsed map-side before the shuffle.
+Everything is a single scan plus one hash exchange on the reading key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parse import (normalize_id, parse_double,
                                        parse_event_time, seconds_between)
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.time import utc_date
 
 RAW_SENSORS = ["sensor_A", "sensor_B", "sensor_C", "sensor_D", "sensor_E", "sensor_F"]
@@ -50,23 +50,44 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     return out.withColumn("reject_reason", reason)
 
 
-def dedupe_readings(typed: DataFrame) -> DataFrame:
-    """One row per reading key, from the earliest received copy.
+def first_received(df: DataFrame, key: list[str], tiebreak: list[str] = ()) -> DataFrame:
+    """Keep, per key, the row received first (then the smallest source file).
 
-    The winner is the smallest (received_at, source_file, values...) struct,
-    so ties between exact copies resolve deterministically.
+    Re-deliveries are about one row in a hundred, so a map-side partial
+    aggregation would barely shrink the shuffle while sorting every input
+    partition; one hash exchange on the key and a sorted window per key is
+    cheaper.  ``tiebreak`` columns (ascending, NULL first) make the pick
+    repeatable when copies differ in nothing else.
     """
-    payload = ["received_at", "source_file", *CLEAN_SENSORS, "energy"]
-    best = F.min(F.struct(*[F.col(c) for c in payload])).alias("_best")
-    return (typed.groupBy(*READING_KEY).agg(best)
-            .select(*READING_KEY, *[F.col("_best")[c].alias(c) for c in payload])
-            .select(*CLEAN_COLUMNS))
+    order = Window.partitionBy(*key).orderBy(
+        "received_at", "source_file", *[F.col(c).asc_nulls_first() for c in tiebreak])
+    return (df.withColumn("_copy", F.row_number().over(order))
+            .where(F.col("_copy") == 1).drop("_copy"))
+
+
+def dedupe_readings(typed: DataFrame) -> DataFrame:
+    """One row per reading key of typed readings, from the earliest received copy."""
+    return first_received(typed, READING_KEY).select(*CLEAN_COLUMNS)
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
-    """The clean readings: typed, valid, one row per reading."""
-    typed = typed_readings(raw).where(F.col("reject_reason").isNull())
-    return dedupe_readings(typed)
+    """The clean readings: typed, valid, one row per reading.
+
+    Copies are collapsed on the raw text first: (normalized id, timestamp
+    text, msg_seq) identifies the same readings as (id, parsed ts, msg_seq),
+    since only one text gives a valid time.  Parsing then runs after the
+    shuffle, once per reading, spread over all shuffle partitions.
+    """
+    texts = [*RAW_SENSORS, "energy"]
+    keyed = raw.select(normalize_id("turbine_id").alias("turbine_id"), "timestamp",
+                       F.col("msg_seq").cast("bigint").alias("msg_seq"), "received_at",
+                       "source_file", *texts).where(F.col("turbine_id").isNotNull())
+    first = first_received(keyed, ["turbine_id", "timestamp", "msg_seq"], tiebreak=texts)
+    parsed = first.select(
+        "turbine_id", parse_event_time("timestamp").alias("ts"),
+        *[parse_double(s).alias(s.lower()) for s in RAW_SENSORS],
+        parse_double("energy").alias("energy"), "msg_seq", "source_file", "received_at")
+    return parsed.where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
 
 
 def quarantined_readings(raw: DataFrame) -> DataFrame:
@@ -233,3 +254,83 @@ def orphan_references(readings: DataFrame, status: DataFrame, part_lines: DataFr
              .where(F.col("id").isNotNull()).distinct())
     return (counts.join(known, "id", "left_anti")
             .select("source", F.col("id").alias("turbine_id"), "rows"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating the same answers over the raw tables
+# --------------------------------------------------------------------------
+
+SILVER_READINGS_SQL = _q.CLEAN_READINGS_SQL
+
+QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT coalesce(trim(turbine_id) <> '', false) AS id_present,
+         {_q.event_time('timestamp')} IS NOT NULL AS time_valid,
+         {_q.num('energy')} IS NOT NULL AS energy_numeric,
+         coalesce({_q.num('energy')} >= 0, false) AS energy_non_negative,
+         ({' AND '.join(f"{_q.num(s)} IS NOT NULL" for s in _q.SENSORS)}) AS sensors_numeric,
+         coalesce(epoch_us(received_at) - epoch_us({_q.event_time('timestamp')}) <= 3600000000,
+                  false) AS arrived_on_time
+  FROM turbine_readings)
+SELECT rule, passed, total - passed AS failed FROM (
+  SELECT count(*) AS total, count_if(id_present) AS id_present, count_if(time_valid) AS time_valid,
+         count_if(energy_numeric) AS energy_numeric,
+         count_if(energy_non_negative) AS energy_non_negative,
+         count_if(sensors_numeric) AS sensors_numeric, count_if(arrived_on_time) AS arrived_on_time
+  FROM r) c
+UNPIVOT (passed FOR rule IN (id_present, time_valid, energy_numeric, energy_non_negative,
+                             sensors_numeric, arrived_on_time))
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT turbine_id, timestamp, msg_seq, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM turbine_readings GROUP BY turbine_id, timestamp, msg_seq HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(received_at AS DATE) AS arrival_date, count(*) AS rows,
+       count_if(delay_s > 3600) AS late_rows, count_if(delay_s IS NULL) AS unknown_time_rows,
+       max(delay_s) AS max_delay_s
+FROM (SELECT received_at,
+             (epoch_us(received_at) - epoch_us({_q.event_time('timestamp')})) / 1e6 AS delay_s
+      FROM turbine_readings) r
+GROUP BY 1
+"""
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count(*) AS rows, count_if({c} IS NULL) AS nulls,
+       count_if(trim({c}) = '') AS blanks, count_if({_q.num(c)} IS NOT NULL) AS numeric,
+       count(*) - count_if({c} IS NULL) - count_if(trim({c}) = '')
+         - count_if({_q.num(c)} IS NOT NULL) AS other,
+       min({_q.num(c)}) AS min_value, max({_q.num(c)}) AS max_value
+FROM turbine_readings""" for c in [*_q.SENSORS, "energy"])
+
+LANDING_INVENTORY_SQL = """
+SELECT source_file, count(*) AS rows, count(DISTINCT nullif(lower(trim(turbine_id)), '')) AS turbines,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       ends_with(source_file, '-resend.csv') AS resent
+FROM turbine_readings GROUP BY source_file
+"""
+
+PREVIEW_SQL = """
+SELECT * FROM turbine_readings
+ORDER BY received_at NULLS FIRST, source_file NULLS FIRST, turbine_id NULLS FIRST,
+         timestamp NULLS FIRST, msg_seq NULLS FIRST, energy NULLS FIRST
+LIMIT 20
+"""
+
+COORDINATE_PROBLEMS_SQL = f"""
+WITH t AS (SELECT DISTINCT turbine_id, lat, long FROM turbines),
+cells AS (
+  SELECT turbine_id, 'lat' AS column_name, lat AS value, 90.0 AS bound FROM t
+  UNION ALL SELECT turbine_id, 'long', long, 180.0 FROM t),
+checked AS (
+  SELECT turbine_id, column_name, value,
+         CASE WHEN value IS NULL OR trim(value) = '' THEN 'missing'
+              WHEN upper(trim(value)) = 'ERROR' THEN 'sentinel'
+              WHEN {_q.num('value')} IS NULL THEN 'unparseable'
+              WHEN abs({_q.num('value')}) > bound THEN 'out_of_range' END AS problem
+  FROM cells)
+SELECT * FROM checked WHERE problem IS NOT NULL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parse import normalize_id, normalize_upper, parse_double, seconds_between
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.time import utc_date, utc_floor, utc_hour
 from fleetlake.operators.ordered import lag_within, runs_of, trailing_range
 
@@ -213,3 +214,113 @@ def drop_sentinel_coordinates(turbines: DataFrame, sentinel: str = "ERROR") -> D
 def typed_coordinates(turbines: DataFrame) -> DataFrame:
     """lat and long trimmed and parsed to DOUBLE; other text becomes NULL."""
     return turbines.withColumns({"lat": parse_double("lat"), "long": parse_double("long")})
+
+
+# Reference SQL (DuckDB dialect) stating the same answers over the raw tables.
+
+HOURLY_ENERGY_ROLLUP_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL})
+SELECT turbine_id, date_trunc('hour', ts) AS hour, count(*) AS readings, sum(energy) AS energy_sum,
+       avg(energy) AS energy_avg, min(energy) AS energy_min, max(energy) AS energy_max,
+       avg(sensor_e) AS sensor_e_avg
+FROM clean GROUP BY 1, 2
+"""
+
+DAILY_FLEET_KPIS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), dim AS ({_q.TURBINE_DIM_SQL})
+SELECT CAST(c.ts AS DATE) AS day, upper(trim(d.country)) AS country,
+       count(DISTINCT c.turbine_id) AS turbines_reporting, count(*) AS readings,
+       sum(c.energy) AS energy_sum, count_if(c.energy < 0.0029) AS low_energy_readings
+FROM clean c LEFT JOIN dim d ON c.turbine_id = d.turbine_id
+GROUP BY 1, 2
+"""
+
+ENERGY_BY_MODEL_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), dim AS ({_q.TURBINE_DIM_SQL}),
+joined AS (SELECT d.model, d.turbine_id, d.rated_kw, c.energy, c.ts
+           FROM dim d LEFT JOIN clean c ON c.turbine_id = d.turbine_id)
+SELECT model, count(DISTINCT turbine_id) AS turbines, count(ts) AS readings,
+       avg(energy) AS avg_energy,
+       avg(CASE WHEN rated_kw IS NOT NULL AND rated_kw <> 0 THEN energy / (rated_kw / 1000.0) END)
+         AS avg_energy_per_mw
+FROM joined GROUP BY model
+"""
+
+ROLLING_ENERGY_MEAN_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL})
+SELECT turbine_id, ts, msg_seq, energy,
+       count(*) OVER w AS rolling_count, avg(energy) OVER w AS rolling_avg_energy
+FROM clean
+WINDOW w AS (PARTITION BY turbine_id ORDER BY epoch_us(ts)
+             RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW)
+"""
+
+TOP_TURBINES_PER_COUNTRY_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), dim AS ({_q.TURBINE_DIM_SQL}),
+totals AS (SELECT c.turbine_id, upper(trim(d.country)) AS country,
+                  coalesce(sum(c.energy), 0.0) AS energy_total
+           FROM clean c JOIN dim d ON c.turbine_id = d.turbine_id GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY country
+                          ORDER BY energy_total DESC, turbine_id) AS INTEGER) AS rank FROM totals)
+SELECT country, rank, turbine_id, energy_total FROM ranked WHERE rank <= 3
+"""
+
+READING_GAPS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}),
+paired AS (SELECT turbine_id, lag(ts) OVER (PARTITION BY turbine_id ORDER BY ts) AS gap_start,
+                  ts AS gap_end FROM clean)
+SELECT turbine_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s
+FROM paired WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 900
+"""
+
+DOWNTIME_SESSIONS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}),
+marked AS (SELECT turbine_id, ts, coalesce(energy < 0.0029, false) AS low,
+                  sum(CASE WHEN coalesce(energy < 0.0029, false) THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY turbine_id ORDER BY ts, msg_seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+           FROM clean)
+SELECT turbine_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s
+FROM marked WHERE low GROUP BY turbine_id, run_id HAVING count(*) >= 3
+"""
+
+SENSOR_ENERGY_CORRELATION_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}),
+pairs AS (SELECT turbine_id,
+                 CASE WHEN sensor_e IS NOT NULL AND energy IS NOT NULL THEN sensor_e END AS x,
+                 CASE WHEN sensor_e IS NOT NULL AND energy IS NOT NULL THEN energy END AS y
+          FROM clean)
+SELECT turbine_id, count(x) AS pairs,
+       CASE WHEN count(x) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0
+            THEN covar_samp(x, y) / sqrt(var_samp(x) * var_samp(y)) END AS corr
+FROM pairs GROUP BY turbine_id
+"""
+
+ENERGY_HISTOGRAM_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL})
+SELECT CAST(floor(energy / 0.05) AS INTEGER) AS bin, CAST(floor(energy / 0.05) AS INTEGER) * 0.05
+       AS lower, count(*) AS readings
+FROM clean WHERE energy IS NOT NULL GROUP BY 1
+"""
+
+SENSOR_ANOMALIES_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}),
+stats AS (SELECT turbine_id, avg(sensor_e) AS mean, stddev_samp(sensor_e) AS stddev
+          FROM clean GROUP BY turbine_id)
+SELECT c.turbine_id, c.ts, c.msg_seq, c.sensor_e AS value, s.mean, s.stddev,
+       (c.sensor_e - s.mean) / s.stddev AS z
+FROM clean c JOIN stats s ON c.turbine_id = s.turbine_id
+WHERE c.sensor_e IS NOT NULL AND s.stddev > 0 AND abs(c.sensor_e - s.mean) > 3 * s.stddev
+"""
+
+ENERGY_QUANTILE_COUNTS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL})
+SELECT turbine_id, count(*) AS values FROM clean WHERE energy IS NOT NULL GROUP BY turbine_id
+"""
+
+LAND_TURBINES_SILVER_SQL = f"""
+SELECT turbine_id, model, site, country, {_q.num('lat')} AS lat, {_q.num('long')} AS long,
+       rated_kw, commissioned
+FROM turbines WHERE lat <> 'ERROR' AND long <> 'ERROR'
+"""

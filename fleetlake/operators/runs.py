@@ -60,3 +60,40 @@ def daily_run_summary(runs: DataFrame) -> DataFrame:
                  F.count_if(F.col("status").isin(*FAILED)).alias("failed"),
                  F.count_if(F.col("attempt") > 1).alias("retries"),
                  (F.coalesce(F.sum("duration_s"), F.lit(0.0)) / 3600.0).alias("compute_hours")))
+
+
+# Reference SQL (DuckDB dialect) stating the same answers over job_runs.
+
+TASK_FAILURE_RATES_SQL = """
+SELECT job_name, task_key, count(*) AS runs, count_if(status IN ('FAILED', 'TIMEDOUT')) AS failed,
+       count_if(status IN ('FAILED', 'TIMEDOUT')) / count(*) AS failure_rate
+FROM job_runs WHERE status IS NOT NULL GROUP BY 1, 2
+"""
+
+SLOW_RUNS_SQL = """
+WITH med AS (SELECT job_name, task_key, median(duration_s) AS median_s FROM job_runs
+             WHERE status = 'SUCCESS' AND duration_s IS NOT NULL GROUP BY 1, 2)
+SELECT r.run_id, r.job_name, r.task_key, r.status, r.duration_s, m.median_s,
+       r.duration_s / m.median_s AS ratio
+FROM job_runs r JOIN med m ON r.job_name = m.job_name AND r.task_key = m.task_key
+WHERE r.duration_s IS NOT NULL AND r.duration_s > 3 * m.median_s
+"""
+
+FAILURE_SIGNATURES_SQL = """
+SELECT CASE WHEN error_message IS NOT NULL
+            THEN trim(regexp_extract(error_message, '^([^\r\n]*)', 1)) END AS signature,
+       count(*) AS runs, count(DISTINCT task_key) AS tasks, min(started_at) AS first_seen,
+       max(started_at) AS last_seen
+FROM job_runs WHERE status IN ('FAILED', 'TIMEDOUT') GROUP BY 1
+"""
+
+DAILY_RUN_SUMMARY_SQL = """
+SELECT CAST(started_at AS DATE) AS day, job_name, count(*) AS runs,
+       count_if(status IN ('FAILED', 'TIMEDOUT')) AS failed, count_if(attempt > 1) AS retries,
+       coalesce(sum(duration_s), 0) / 3600.0 AS compute_hours
+FROM job_runs GROUP BY 1, 2
+"""
+
+RUN_DURATION_COUNTS_SQL = """
+SELECT task_key, count(*) AS runs FROM job_runs WHERE duration_s IS NOT NULL GROUP BY 1
+"""

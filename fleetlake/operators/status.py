@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_id
 from fleetlake.functions.time import MICROS_PER_DAY, hours_between, utc_timestamp
 from fleetlake.operators.fleet import turbine_dim
@@ -134,3 +135,67 @@ def fault_precursor_stats(intervals: DataFrame, clean: DataFrame, lookback_h: in
             .select("turbine_id", "fault_start",
                     F.coalesce("pre_readings", F.lit(0)).cast("bigint").alias("pre_readings"),
                     "pre_sensor_e_avg", "baseline_sensor_e_avg"))
+
+
+# Reference SQL (DuckDB dialect) stating the same answers over the raw tables.
+
+STATUS_HISTORY_CLEAN_SQL = _q.CLEAN_STATUS_SQL
+
+READINGS_WITH_STATUS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), st AS ({_q.CLEAN_STATUS_SQL})
+SELECT c.turbine_id, c.ts, c.msg_seq, c.energy, c.sensor_e,
+       arg_max(s.status, s.valid_from) AS status
+FROM clean c LEFT JOIN st s
+  ON c.turbine_id = s.turbine_id AND s.valid_from <= c.ts
+     AND (s.valid_to IS NULL OR c.ts < s.valid_to)
+GROUP BY c.turbine_id, c.ts, c.msg_seq, c.energy, c.sensor_e
+"""
+
+FLEET_STATUS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), st AS ({_q.CLEAN_STATUS_SQL}),
+dim AS ({_q.TURBINE_DIM_SQL}),
+status AS (
+  SELECT turbine_id, arg_max(status, valid_from) AS latest_status,
+         sum(CASE WHEN status = 'faulty' THEN
+               (epoch_us(coalesce(valid_to, TIMESTAMP '2025-03-31 00:00:00'))
+                - epoch_us(valid_from)) / 3.6e9 END) AS faulty_hours
+  FROM st GROUP BY turbine_id),
+energy AS (SELECT turbine_id, sum(energy) AS energy_total, max(ts) AS last_reading
+           FROM clean GROUP BY turbine_id)
+SELECT d.turbine_id, d.model, d.country, s.latest_status,
+       coalesce(s.faulty_hours, 0.0) AS faulty_hours, e.energy_total, e.last_reading
+FROM dim d LEFT JOIN status s ON d.turbine_id = s.turbine_id
+LEFT JOIN energy e ON d.turbine_id = e.turbine_id
+"""
+
+TURBINE_RELIABILITY_SQL = f"""
+WITH st AS ({_q.CLEAN_STATUS_SQL}),
+clipped AS (
+  SELECT turbine_id, status = 'faulty' AS faulty,
+         greatest((epoch_us(least(coalesce(valid_to, TIMESTAMP '2025-03-31 00:00:00'),
+                                  TIMESTAMP '2025-03-31 00:00:00'))
+                   - epoch_us(greatest(valid_from, TIMESTAMP '2025-03-01 00:00:00'))) / 3.6e9,
+                  0.0) AS hours
+  FROM st)
+SELECT turbine_id, count_if(faulty) AS faults,
+       coalesce(sum(CASE WHEN faulty THEN hours END), 0.0) AS faulty_hours,
+       CASE WHEN count_if(faulty) > 0
+            THEN (720 - coalesce(sum(CASE WHEN faulty THEN hours END), 0.0)) / count_if(faulty)
+       END AS mtbf_hours
+FROM clipped GROUP BY turbine_id
+"""
+
+FAULT_PRECURSOR_STATS_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), st AS ({_q.CLEAN_STATUS_SQL}),
+faults AS (SELECT DISTINCT turbine_id, valid_from AS fault_start FROM st WHERE status = 'faulty'),
+pre AS (
+  SELECT f.turbine_id, f.fault_start, count(c.ts) AS pre_readings,
+         avg(c.sensor_e) AS pre_sensor_e_avg
+  FROM faults f LEFT JOIN clean c
+    ON c.turbine_id = f.turbine_id AND c.ts < f.fault_start
+       AND epoch_us(c.ts) >= epoch_us(f.fault_start) - 86400000000
+  GROUP BY 1, 2),
+base AS (SELECT turbine_id, avg(sensor_e) AS baseline_sensor_e_avg FROM clean GROUP BY 1)
+SELECT p.turbine_id, p.fault_start, p.pre_readings, p.pre_sensor_e_avg, b.baseline_sensor_e_avg
+FROM pre p LEFT JOIN base b ON p.turbine_id = b.turbine_id
+"""
