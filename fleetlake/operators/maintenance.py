@@ -17,7 +17,8 @@ from fleetlake.operators.fleet import turbine_dim
 from fleetlake.operators.status import status_at
 
 FEATURES = ["readings", "energy_avg", "sensor_e_avg", "sensor_e_max", "sensor_d_std",
-            "rated_kw", "was_faulty", "sensor_e_lift", "sensor_e_max_lift"]
+            "rated_kw", "was_faulty", "sensor_e_lift", "sensor_e_max_lift", "sensor_e_rise",
+            "sensor_e_max_rise"]
 
 
 def failure_training_set(clean: DataFrame, intervals: DataFrame, turbines: DataFrame
@@ -45,14 +46,22 @@ def failure_training_set(clean: DataFrame, intervals: DataFrame, turbines: DataF
 
 
 def model_features(training: DataFrame) -> DataFrame:
-    """Numeric features; sensor E is also taken relative to the turbine's own level."""
+    """Numeric features; sensor E also relative to the turbine's level and to the day before.
+
+    Both windows run over one turbine's days (about thirty rows a month),
+    never over its readings.
+    """
     per_turbine = Window.partitionBy("turbine_id")
+    by_day = Window.partitionBy("turbine_id").orderBy("day")
     return (training
             .withColumn("was_faulty", (F.col("status_at_start") == "faulty").cast("double"))
             .withColumn("sensor_e_lift",
                         F.col("sensor_e_avg") - F.avg("sensor_e_avg").over(per_turbine))
             .withColumn("sensor_e_max_lift",
                         F.col("sensor_e_max") - F.avg("sensor_e_max").over(per_turbine))
+            .withColumn("sensor_e_rise", F.col("sensor_e_avg") - F.lag("sensor_e_avg").over(by_day))
+            .withColumn("sensor_e_max_rise",
+                        F.col("sensor_e_max") - F.lag("sensor_e_max").over(by_day))
             .fillna(0.0, subset=[c for c in FEATURES if c != "rated_kw"])
             .withColumn("rated_kw", F.coalesce(F.col("rated_kw").cast("double"), F.lit(0.0))))
 
