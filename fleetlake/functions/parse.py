@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 # suffixes such as 1.5d are not numbers here.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# The characters such a number may contain.  Text made only of these parses
-# as a number exactly when it matches DECIMAL_TEXT, so a cheap character
-# filter followed by a cast gives the same result as the regular expression.
-DECIMAL_CHARS = "0123456789+-.eE"
+# Spark casts text to DOUBLE the way Java reads a number, which also takes
+# NaN, Infinity, hex floats (0x1p3), a type suffix (1.5d, 2f) and control
+# characters around the digits.  After a successful cast these are the only
+# forms left to refuse, and a few byte checks find them far more cheaply
+# than matching DECIMAL_TEXT on every cell.
+_SUFFIXES = ("d", "D", "f", "F")
+
 
 # The only accepted event-time layout: yyyy-MM-dd HH:mm:ss.SSS.
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
@@ -32,8 +35,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _decimal_chars_only(text: Column) -> Column:
-    return F.translate(text, DECIMAL_CHARS, "") == ""
+def _plain_number(text: Column, value: Column) -> Column:
+    """True when ``value`` (the cast of ``text``) came from plain decimal text."""
+    last = F.substring(text, -1, 1)
+    return ((F.abs(value) < F.lit(float("inf")))
+            & (F.instr(text, "x") == 0) & (F.instr(text, "X") == 0)
+            & ~last.isin(*_SUFFIXES) & (F.substring(text, 1, 1) > " ") & (last > " "))
 
 
 def is_decimal_text(c) -> Column:
@@ -44,8 +51,8 @@ def is_decimal_text(c) -> Column:
 def parse_double(c) -> Column:
     """Trimmed decimal text as DOUBLE; anything else, and overflow, is NULL."""
     text = F.trim(_col(c))
-    value = F.when(_decimal_chars_only(text), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    return F.when(_plain_number(text, value), value)
 
 
 def parse_float(c) -> Column:
@@ -56,7 +63,7 @@ def parse_float(c) -> Column:
 def parse_decimal(c, dtype: str = EXACT_DECIMAL) -> Column:
     """Trimmed decimal text as an exact DECIMAL; NULL when it does not fit."""
     text = F.trim(_col(c))
-    return F.when(_decimal_chars_only(text), text.try_cast(dtype))
+    return F.when(_plain_number(text, text.try_cast("double")), text.try_cast(dtype))
 
 
 def parse_event_time(c) -> Column:

@@ -123,9 +123,10 @@ def quality_rules() -> dict[str, Column]:
 def quality_report(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """Passed and failed row counts per rule, from one pass over the input."""
     rules = rules or quality_rules()
+    flags = raw.select(*[expr.alias(name) for name, expr in rules.items()])
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(expr).alias(name) for name, expr in rules.items()]
-    counts = raw.agg(*aggs)
+    aggs += [F.count_if(F.col(name)).alias(name) for name in rules]
+    counts = flags.agg(*aggs)
     stack = ", ".join(f"'{name}', `{name}`" for name in rules)
     return (counts.selectExpr("_rows", f"stack({len(rules)}, {stack}) AS (rule, passed)")
             .select("rule", F.col("passed").cast("bigint").alias("passed"),
@@ -135,11 +136,14 @@ def quality_report(raw: DataFrame, rules: dict[str, Column] | None = None) -> Da
 def rejected_rows(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     """Every raw row failing at least one rule, with the names it fails."""
     rules = rules or quality_rules()
-    failed = F.filter(
-        F.array(*[F.when(~expr, F.lit(name)) for name, expr in rules.items()]),
-        lambda x: x.isNotNull())
-    return (raw.withColumn("failed_rules", failed)
-            .where(F.size("failed_rules") > 0))
+    all_pass = F.lit(True)
+    for expr in rules.values():
+        all_pass = all_pass & expr
+    # concat_ws skips the NULLs of passing rules; rule names hold no comma.
+    failed = F.split(F.concat_ws(",", *[F.when(~expr, F.lit(name))
+                                        for name, expr in rules.items()]), ",")
+    # The cheap test runs on every row; the list of names only on the few that fail.
+    return raw.where(~all_pass).withColumn("failed_rules", failed)
 
 
 # --------------------------------------------------------------------------
@@ -169,20 +173,22 @@ def late_arrivals(raw: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
 
 
 def column_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Nulls, blanks, numeric and other texts, and numeric range per column."""
+    """Nulls, blanks, numeric and other texts, and numeric range per column.
+
+    Each cell is parsed once, in a projection, and the profile is one
+    aggregation over the parsed values, so the scan is read a single time.
+    """
     columns = columns or [*RAW_SENSORS, "energy"]
+    cells = raw.select(*[x for i, c in enumerate(columns) for x in (
+        F.col(c).isNull().alias(f"n{i}"), (F.trim(F.col(c)) == "").alias(f"b{i}"),
+        parse_double(c).alias(f"v{i}"))])
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        text = F.trim(F.col(c))
-        number = parse_double(c)
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.count_if(text == "").alias(f"b{i}"),
-            F.count_if(number.isNotNull()).alias(f"k{i}"),
-            F.min(number).alias(f"lo{i}"),
-            F.max(number).alias(f"hi{i}"),
-        ]
-    wide = raw.agg(*aggs)
+    for i, _ in enumerate(columns):
+        aggs += [F.count_if(F.col(f"n{i}")).alias(f"n{i}"),
+                 F.count_if(F.col(f"b{i}")).alias(f"b{i}"),
+                 F.count(f"v{i}").alias(f"k{i}"),
+                 F.min(f"v{i}").alias(f"lo{i}"), F.max(f"v{i}").alias(f"hi{i}")]
+    wide = cells.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
                      F.col(f"n{i}").alias("nulls"), F.col(f"b{i}").alias("blanks"),
                      F.col(f"k{i}").alias("numeric"),
