@@ -110,3 +110,21 @@ def test_merge_schema_keeps_old_columns_and_rejects_type_change(spark):
         tables.write_merge_schema(spark.createDataFrame([("x",)], "id STRING"), name)
     tables.write_replace_schema(spark.createDataFrame([("x",)], "id STRING"), name)
     assert spark.table(name).columns == ["id"]
+
+
+def test_catalog_listings(spark):
+    from fleetlake.sources import catalog
+
+    assert "spark_catalog" in [r[0] for r in catalog.list_catalogs(spark).collect()]
+    tables.ensure_schema(spark, "fleet_listing")
+    tables.write_replace_schema(spark.range(3), tables.qualified("fleet_listing", "numbers"))
+    assert [r["tableName"] for r in catalog.list_tables(spark, "fleet_listing").collect()] == [
+        "numbers"]
+    area = scratch()
+    write_csv(area, "a/x.csv", "12345")
+    write_csv(area, "b/y.csv", "1")
+    empty = scratch()
+    got = {r["volume_name"]: (r["files"], r["bytes"]) for r in catalog.volume_inventory(
+        spark, [("s", "raw", area), ("s", "empty", empty),
+                ("s", "gone", os.path.join(empty, "missing"))]).collect()}
+    assert got == {"raw": (2, 6), "empty": (0, 0), "gone": (0, 0)}
