@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.time import date_start, utc_date
 from fleetlake.operators.fleet import turbine_dim
 from fleetlake.operators.status import status_at
@@ -99,3 +100,29 @@ def failure_risk(training: DataFrame, train_before: str = "2025-03-21",
     score = features.where(F.col("day").between(F.lit(score_from).cast("date"),
                                                 F.lit(score_to).cast("date")))
     return model, score_failure_risk(model, score)
+
+
+# Reference SQL (DuckDB dialect) for the training set over the raw tables.
+
+FAILURE_TRAINING_SET_SQL = f"""
+WITH clean AS ({_q.CLEAN_READINGS_SQL}), st AS ({_q.CLEAN_STATUS_SQL}),
+dim AS ({_q.TURBINE_DIM_SQL}),
+daily AS (SELECT turbine_id, CAST(ts AS DATE) AS day, count(*) AS readings,
+                 avg(energy) AS energy_avg, avg(sensor_e) AS sensor_e_avg,
+                 max(sensor_e) AS sensor_e_max, stddev_samp(sensor_d) AS sensor_d_std
+          FROM clean GROUP BY 1, 2),
+at_start AS (
+  SELECT d.turbine_id, d.day, arg_max(s.status, s.valid_from) AS status_at_start
+  FROM daily d JOIN st s ON s.turbine_id = d.turbine_id
+   AND s.valid_from <= CAST(d.day AS TIMESTAMP)
+   AND (s.valid_to IS NULL OR CAST(d.day AS TIMESTAMP) < s.valid_to)
+  GROUP BY 1, 2),
+nxt AS (SELECT DISTINCT turbine_id, CAST(valid_from AS DATE) - 1 AS day
+        FROM st WHERE status = 'faulty')
+SELECT d.turbine_id, d.day, d.readings, d.energy_avg, d.sensor_e_avg, d.sensor_e_max,
+       d.sensor_d_std, m.model, m.rated_kw, a.status_at_start,
+       CASE WHEN n.turbine_id IS NOT NULL THEN 1 ELSE 0 END AS fails_next_day
+FROM daily d LEFT JOIN dim m ON d.turbine_id = m.turbine_id
+LEFT JOIN at_start a ON d.turbine_id = a.turbine_id AND d.day = a.day
+LEFT JOIN nxt n ON d.turbine_id = n.turbine_id AND d.day = n.day
+"""

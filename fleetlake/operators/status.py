@@ -2,14 +2,15 @@
 
 Status labels are intervals ``[valid_from, valid_to)`` per turbine, open
 while ``valid_to`` is NULL.  Looking up the status valid at a reading's time
-is a range join; it is run as an equi-join on (turbine, day), with each
-interval copied into the days it covers, so a busy turbine's readings
-spread over many tasks and no cross product is formed.
+is a range join; the intervals are first flattened into disjoint segments,
+and the lookup is an equi-join on (turbine, day) with each segment copied
+into the days it covers, so a busy turbine's readings spread over many
+tasks, no cross product is formed, and each reading meets one segment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import sql_text as _q
@@ -45,29 +46,56 @@ def _days(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / MICROS_PER_DAY)
 
 
+def status_segments(intervals: DataFrame, key: str = "turbine_id") -> DataFrame:
+    """The status timeline as disjoint segments ``[seg_start, seg_end)`` per key.
+
+    Labels may overlap; at any instant the containing interval with the
+    latest ``valid_from`` wins.  Between two consecutive interval bounds the
+    set of containing intervals cannot change, so each such elementary
+    segment gets one winner.  This works on the (small) interval table only:
+    per key, its bounds and its intervals.  The last segment of a key may be
+    open (``seg_end`` NULL).
+    """
+    iv = intervals.where(F.col(key).isNotNull()).select(key, "valid_from", "valid_to", "status")
+    bounds = (iv.select(key, F.col("valid_from").alias("seg_start"))
+              .unionByName(iv.where(F.col("valid_to").isNotNull())
+                           .select(key, F.col("valid_to").alias("seg_start")))
+              .distinct())
+    segs = bounds.withColumn("seg_end", F.lead("seg_start").over(
+        Window.partitionBy(key).orderBy("seg_start")))
+    covering = ((F.col("valid_from") <= F.col("seg_start"))
+                & (F.col("valid_to").isNull() | (F.col("seg_start") < F.col("valid_to"))))
+    return (segs.join(iv, key).where(covering)
+            .groupBy(key, "seg_start", "seg_end")
+            .agg(F.max_by("status", "valid_from").alias("status")))
+
+
 def status_at(points: DataFrame, intervals: DataFrame, point_ts: str = "ts",
               key: str = "turbine_id") -> DataFrame:
     """Each point with the status of the interval containing it (latest start wins).
 
-    Intervals are copied into every day they overlap within the span of the
-    points (an open interval runs to the last point), then joined on
-    (key, day) and filtered by the exact bounds.
+    The intervals are first turned into disjoint segments, so a point meets
+    at most one segment and no regrouping of the points is needed.  Closed
+    segments are copied into the days they cover and joined on (key, day);
+    the one open segment a key may have is joined on the key alone.  Both are
+    left joins that keep every point exactly once.
     """
+    segs = status_segments(intervals, key)
+    closed = (segs.where(F.col("seg_end").isNotNull())
+              .select(F.col(key).alias("_ck"), F.col("seg_start").alias("_cs"),
+                      F.col("seg_end").alias("_ce"), F.col("status").alias("_cstatus"),
+                      F.explode(F.sequence(_days(F.col("seg_start")),
+                                           _days(F.col("seg_end")))).alias("_cday")))
+    opened = segs.where(F.col("seg_end").isNull()).select(
+        F.col(key).alias("_ok"), F.col("seg_start").alias("_os"),
+        F.col("status").alias("_ostatus"))
     p = points.withColumn("_day", _days(F.col(point_ts)))
-    first_day = p.select(F.min("_day")).scalar()
-    last_day = p.select(F.max("_day")).scalar()
-    start_day = F.greatest(_days(F.col("valid_from")), first_day)
-    end_day = F.least(F.coalesce(_days(F.col("valid_to")), last_day), last_day)
-    spans = (intervals.where(F.col(key).isNotNull())
-             .select(F.col(key).alias("_k"), "valid_from", "valid_to", "status",
-                     F.explode(F.sequence(start_day, end_day)).alias("_day")))
-    inside = ((F.col("valid_from") <= F.col(point_ts))
-              & (F.col("valid_to").isNull() | (F.col(point_ts) < F.col("valid_to"))))
-    matched = p.join(spans, (p[key] == spans["_k"]) & (p["_day"] == spans["_day"]) & inside,
-                     "left")
-    return (matched.groupBy(*[p[c] for c in points.columns], p["_day"])
-            .agg(F.max_by("status", "valid_from").alias("status"))
-            .drop("_day"))
+    in_closed = ((F.col(key) == F.col("_ck")) & (F.col("_day") == F.col("_cday"))
+                 & (F.col("_cs") <= F.col(point_ts)) & (F.col(point_ts) < F.col("_ce")))
+    in_open = (F.col(key) == F.col("_ok")) & (F.col("_os") <= F.col(point_ts))
+    return (p.join(closed, in_closed, "left").join(opened, in_open, "left")
+            .select(*points.columns,
+                    F.coalesce(F.col("_cstatus"), F.col("_ostatus")).alias("status")))
 
 
 def readings_with_status(clean: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -47,10 +47,30 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def _pair_off(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows that differ only by float rounding in the last digits."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(a, b) for a, b in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    missing = want - got
-    extra = got - want
+    missing, extra = _pair_off(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from fleetlake.operators import access, analytics, changes, cleaning, fleet, runs, status
+from fleetlake.operators import (access, analytics, changes, cleaning, fleet, maintenance, runs,
+                                 status)
 from fleetlake.plans import fleet as fleet_jobs
 from fleetlake.plans import governance, landing, readings
 
@@ -44,6 +45,7 @@ CASES = [
     (fleet_jobs.fleet_status, status.FLEET_STATUS_SQL),
     (fleet_jobs.turbine_reliability, status.TURBINE_RELIABILITY_SQL),
     (fleet_jobs.fault_precursor_stats, status.FAULT_PRECURSOR_STATS_SQL),
+    (fleet_jobs.failure_training_set, maintenance.FAILURE_TRAINING_SET_SQL),
     (governance.task_failure_rates, runs.TASK_FAILURE_RATES_SQL),
     (governance.slow_runs, runs.SLOW_RUNS_SQL),
     (governance.failure_signatures, runs.FAILURE_SIGNATURES_SQL),
