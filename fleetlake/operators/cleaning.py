@@ -146,6 +146,25 @@ def rejected_rows(raw: DataFrame, rules: dict[str, Column] | None = None) -> Dat
     return raw.where(~all_pass).withColumn("failed_rules", failed)
 
 
+def quality_report_from_rejected(raw: DataFrame, rejected: DataFrame,
+                                 rules: dict[str, Column] | None = None) -> DataFrame:
+    """The per-rule report from already-written rejected rows.
+
+    Failures are counted on the rejected rows (a small share of the feed)
+    and the row count of the feed needs no column at all, so the rules are
+    evaluated over the feed only once, when the rejects are written.
+    """
+    names = list(rules or quality_rules())
+    failed = (rejected.select(F.explode("failed_rules").alias("rule"))
+              .groupBy("rule").agg(F.count(F.lit(1)).alias("failed")))
+    total = raw.select(F.count(F.lit(1))).scalar()
+    listed = rejected.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
+                                                   "rule STRING, _pos INT")
+    return (listed.join(failed, "rule", "left").orderBy("_pos")
+            .select("rule", (total - F.coalesce("failed", F.lit(0))).cast("bigint").alias("passed"),
+                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
+
+
 # --------------------------------------------------------------------------
 # Reports on the raw feed
 # --------------------------------------------------------------------------

@@ -36,11 +36,16 @@ def silver_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass/fail counts per rule; rows failing any rule are written aside."""
+    """Pass/fail counts per rule; rows failing any rule are written aside.
+
+    The rejected rows are written first and the report is counted from them,
+    so the rules run over the feed once.
+    """
     ensure_schema(spark, SCHEMA)
     raw = raw_readings(spark, folder)
-    write_replace_schema(cleaning.rejected_rows(raw), qualified(SCHEMA, "readings_rejected"))
-    return cleaning.quality_report(raw)
+    name = qualified(SCHEMA, "readings_rejected")
+    write_replace_schema(cleaning.rejected_rows(raw), name)
+    return cleaning.quality_report_from_rejected(raw, spark.table(name))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
