@@ -38,3 +38,27 @@ def test_event_time_is_utc_whatever_the_session_zone(spark):
 def test_ids(spark):
     df = spark.createDataFrame([(" AbC ",), ("",), ("  ",), (None,)], "v string")
     assert [r[0] for r in df.select(normalize_id("v")).collect()] == ["abc", None, None, None]
+
+
+def test_cast_then_verify_equals_the_decimal_pattern(spark):
+    import math
+    import random
+    import re
+
+    from fleetlake.functions.parse import DECIMAL_TEXT
+
+    rng = random.Random(11)
+    alphabet = "0123456789+-.eE xXdDfFnNaIy\t"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(4000)]
+    texts += ["1e5", "-.5e-3", "0x1p3", "1.5d", "Infinity", "-NaN", "\t1", "1\t", " 2 ", "9e999"]
+
+    def expected(t):
+        s = t.strip(" ")
+        if re.fullmatch(DECIMAL_TEXT, s):
+            v = float(s)
+            return v if math.isfinite(v) else None
+        return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_double("t")).collect()]
+    assert got == [expected(t) for t in texts]
