@@ -89,3 +89,40 @@ def parts_stock_by_country(parsed: DataFrame, turbines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("parts"),
                  F.sum("stock_qty").alias("stock_total"),
                  F.avg("lead_days").alias("avg_lead_days")))
+
+
+# Reference SQL (DuckDB dialect) for the parts jobs over the raw part lines.
+
+_COUNT_TEXT = "trim(json_extract_string(value, '$.{0}'))"
+
+PARSED_PARTS_SQL = f"""
+SELECT json_extract_string(value, '$.part_id') AS part_id,
+       json_extract_string(value, '$.turbine_id') AS turbine_id,
+       json_extract_string(value, '$.name') AS name,
+       json_extract_string(value, '$.type') AS type,
+       TRY_CAST(json_extract(value, '$.sensors') AS VARCHAR[]) AS sensor_list,
+       CASE WHEN regexp_full_match({_COUNT_TEXT.format('stock_qty')}, '[0-9]+')
+            THEN TRY_CAST({_COUNT_TEXT.format('stock_qty')} AS BIGINT) END AS stock_qty,
+       json_extract_string(value, '$.supplier') AS supplier,
+       CASE WHEN regexp_full_match({_COUNT_TEXT.format('lead_days')}, '[0-9]+')
+            THEN TRY_CAST({_COUNT_TEXT.format('lead_days')} AS BIGINT) END AS lead_days,
+       json_extract_string(value, '$.notes') AS notes
+FROM part_records
+WHERE trim(value) <> '' AND json_valid(value) AND starts_with(ltrim(value), '{{')
+  AND ends_with(rtrim(value), '}}')
+"""
+
+LAND_PARTS_SQL = f"""
+SELECT part_id, turbine_id, name, type, sensors, stock_qty, supplier, lead_days, notes
+FROM (SELECT *, unnest(sensor_list) AS sensors FROM ({PARSED_PARTS_SQL}) p) e
+"""
+
+PARTS_PER_SENSOR_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({LAND_PARTS_SQL}) l),
+per_part AS (SELECT sensors, part_id, max(stock_qty) AS stock_qty FROM r GROUP BY 1, 2),
+stock AS (SELECT sensors, count(part_id) AS parts, sum(stock_qty) AS stock_total
+          FROM per_part GROUP BY 1),
+turb AS (SELECT sensors, count(DISTINCT turbine_id) AS turbines FROM r GROUP BY 1)
+SELECT s.sensors, s.parts, t.turbines, CAST(s.stock_total AS BIGINT) AS stock_total
+FROM stock s JOIN turb t ON s.sensors IS NOT DISTINCT FROM t.sensors
+"""

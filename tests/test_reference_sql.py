@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from fleetlake.operators import (access, analytics, changes, cleaning, fleet, maintenance, runs,
-                                 status)
+from fleetlake.operators import (access, analytics, changes, cleaning, fleet, maintenance, parts,
+                                 runs, status)
 from fleetlake.plans import fleet as fleet_jobs
 from fleetlake.plans import governance, landing, readings
 
@@ -59,6 +59,8 @@ CASES = [
     (landing.apply_turbine_changes, changes.APPLY_CHANGES_SQL),
     (landing.turbine_snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
     (landing.turbine_scd2_history, changes.SCD2_HISTORY_SQL),
+    (landing.land_parts, parts.LAND_PARTS_SQL),
+    (landing.parts_per_sensor, parts.PARTS_PER_SENSOR_SQL),
 ]
 
 
