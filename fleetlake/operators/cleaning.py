@@ -24,6 +24,7 @@ from fleetlake.functions.parse import (normalize_id, parse_double,
                                        parse_event_time, seconds_between)
 from fleetlake.functions import sql_text as _q
 from fleetlake.functions.time import utc_date
+from fleetlake.operators.parts import PARSED_PARTS_SQL
 
 RAW_SENSORS = ["sensor_A", "sensor_B", "sensor_C", "sensor_D", "sensor_E", "sensor_F"]
 CLEAN_SENSORS = [s.lower() for s in RAW_SENSORS]
@@ -359,3 +360,15 @@ checked AS (
   FROM cells)
 SELECT * FROM checked WHERE problem IS NOT NULL
 """
+
+ORPHAN_TURBINE_REFERENCES_SQL = f"""
+WITH used AS (
+  SELECT 'readings' AS source, nullif(lower(trim(turbine_id)), '') AS id FROM turbine_readings
+  UNION ALL SELECT 'status', nullif(lower(trim(turbine_id)), '') FROM turbine_status
+  UNION ALL SELECT 'parts', nullif(lower(trim(turbine_id)), '') FROM ({PARSED_PARTS_SQL}) p
+  UNION ALL SELECT 'changes', nullif(lower(trim(turbine_id)), '') FROM turbine_changes),
+known AS (SELECT DISTINCT nullif(lower(trim(turbine_id)), '') AS id FROM turbines)
+SELECT source, id AS turbine_id, count(*) AS rows FROM used
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM known WHERE id IS NOT NULL)
+GROUP BY 1, 2
+"""

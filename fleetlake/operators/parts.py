@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_id, normalize_upper
 from fleetlake.operators.fleet import turbine_dim
 
@@ -126,3 +127,13 @@ turb AS (SELECT sensors, count(DISTINCT turbine_id) AS turbines FROM r GROUP BY
 SELECT s.sensors, s.parts, t.turbines, CAST(s.stock_total AS BIGINT) AS stock_total
 FROM stock s JOIN turb t ON s.sensors IS NOT DISTINCT FROM t.sensors
 """
+
+PARTS_STOCK_BY_COUNTRY_SQL = f"""
+WITH p AS (SELECT part_id, min(nullif(lower(trim(turbine_id)), '')) AS turbine_id,
+                  max(stock_qty) AS stock_qty, max(lead_days) AS lead_days
+           FROM ({PARSED_PARTS_SQL}) x WHERE part_id IS NOT NULL GROUP BY part_id),
+dim AS ({_q.TURBINE_DIM_SQL})
+SELECT upper(trim(d.country)) AS country, count(*) AS parts,
+       CAST(sum(p.stock_qty) AS BIGINT) AS stock_total, avg(p.lead_days) AS avg_lead_days
+FROM p LEFT JOIN dim d ON p.turbine_id = d.turbine_id GROUP BY 1
+"""
