@@ -55,3 +55,50 @@ def cycles(edges: DataFrame) -> DataFrame:
     return (closure.where(F.col("src") == F.col("dst"))
             .select(F.col("src").alias("table_name"),
                     F.col("distance").alias("shortest_loop")))
+
+
+# Reference SQL (DuckDB dialect) for the default starts, as the tests use it.
+# The walk is bounded by the number of edges, longer than any shortest path.
+
+_TABLE_EDGES = "SELECT DISTINCT src_table AS s, dst_table AS d FROM lineage_edges"
+
+
+def _walk_sql(start: str, forward: bool) -> str:
+    near, far = ("s", "d") if forward else ("d", "s")
+    return f"""
+WITH RECURSIVE e AS ({_TABLE_EDGES}),
+walk(t, dist) AS (
+  SELECT {far}, 1 FROM e WHERE {near} = '{start}'
+  UNION
+  SELECT e.{far}, w.dist + 1 FROM walk w JOIN e ON e.{near} = w.t
+  WHERE w.dist < (SELECT count(*) FROM e))
+SELECT t AS table_name, CAST(min(dist) AS INTEGER) AS distance FROM walk GROUP BY 1
+"""
+
+
+UPSTREAM_LINEAGE_SQL = _walk_sql("fleet-lab.shared.fleet_status", forward=False)
+DOWNSTREAM_IMPACT_SQL = _walk_sql("fleet-lab.shared.sensor_bronze", forward=True)
+
+COLUMN_LINEAGE_UPSTREAM_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT src_table AS st, src_column AS sc, dst_table AS dt, dst_column AS dc
+  FROM lineage_edges WHERE src_column IS NOT NULL AND dst_column IS NOT NULL),
+walk(t, c, dist) AS (
+  SELECT st, sc, 1 FROM e WHERE dt = 'fleet-lab.shared.fleet_status' AND dc = 'energy'
+  UNION
+  SELECT e.st, e.sc, w.dist + 1 FROM walk w JOIN e ON e.dt = w.t AND e.dc = w.c
+  WHERE w.dist < (SELECT count(*) FROM e))
+SELECT t AS table_name, c AS column_name, CAST(min(dist) AS INTEGER) AS distance
+FROM walk GROUP BY 1, 2
+"""
+
+LINEAGE_CYCLES_SQL = f"""
+WITH RECURSIVE e AS ({_TABLE_EDGES}),
+walk(origin, t, dist) AS (
+  SELECT s, d, 1 FROM e
+  UNION
+  SELECT w.origin, e.d, w.dist + 1 FROM walk w JOIN e ON e.s = w.t
+  WHERE w.dist < (SELECT count(DISTINCT s) FROM e) AND w.origin <> w.t)
+SELECT origin AS table_name, CAST(min(dist) AS INTEGER) AS shortest_loop
+FROM walk WHERE origin = t GROUP BY 1
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from fleetlake.operators import (access, analytics, changes, cleaning, fleet, maintenance, parts,
-                                 runs, status)
+from fleetlake.operators import (access, analytics, changes, cleaning, fleet, lineage,
+                                 maintenance, parts, runs, status)
 from fleetlake.plans import fleet as fleet_jobs
 from fleetlake.plans import governance, landing, readings
 
@@ -56,6 +56,10 @@ CASES = [
     (governance.grant_usage_gaps, access.GRANT_USAGE_GAPS_SQL),
     (governance.group_membership_closure, access.GROUP_MEMBERSHIP_CLOSURE_SQL),
     (governance.schema_object_listing, access.SCHEMA_OBJECT_LISTING_SQL),
+    (governance.upstream_lineage, lineage.UPSTREAM_LINEAGE_SQL),
+    (governance.downstream_impact, lineage.DOWNSTREAM_IMPACT_SQL),
+    (governance.column_lineage_upstream, lineage.COLUMN_LINEAGE_UPSTREAM_SQL),
+    (governance.lineage_cycles, lineage.LINEAGE_CYCLES_SQL),
     (landing.apply_turbine_changes, changes.APPLY_CHANGES_SQL),
     (landing.turbine_snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
     (landing.turbine_scd2_history, changes.SCD2_HISTORY_SQL),
