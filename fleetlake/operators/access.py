@@ -310,3 +310,49 @@ FROM catalog_objects s LEFT JOIN catalog_objects c ON c.parent_name = s.object_n
 WHERE upper(trim(s.object_type)) = 'SCHEMA'
 GROUP BY 1, 2
 """
+
+_USER_PRINCIPALS_SQL = f"""
+SELECT user_name, user_name AS principal FROM (
+  SELECT DISTINCT lower(trim(member)) AS user_name FROM group_members
+  WHERE upper(trim(member_type)) = 'USER') u
+UNION
+SELECT c.member, c.group_name FROM ({GROUP_MEMBERSHIP_CLOSURE_SQL}) c
+WHERE c.member IN (SELECT lower(trim(member)) FROM group_members
+                   WHERE upper(trim(member_type)) = 'USER')
+"""
+
+TAG_ACCESS_DECISIONS_SQL = f"""
+WITH up AS ({_USER_PRINCIPALS_SQL}),
+r AS (SELECT lower(trim(principal)) AS principal, lower(trim(rule_value)) AS tag,
+             lower(trim(effect)) AS effect
+      FROM access_rules WHERE upper(trim(rule_type)) = 'TAG'),
+o AS (SELECT DISTINCT object_name, lower(trim(tag)) AS tag
+      FROM (SELECT object_name, unnest(tags) AS tag FROM catalog_objects) x
+      WHERE tag IS NOT NULL)
+SELECT up.user_name, o.object_name,
+       CASE WHEN bool_or(r.effect = 'deny') THEN 'deny' ELSE 'allow' END AS decision
+FROM up JOIN r ON r.principal = up.principal JOIN o ON o.tag = r.tag
+GROUP BY 1, 2
+"""
+
+EFFECTIVE_TABLE_ACCESS_SQL = f"""
+WITH up AS ({_USER_PRINCIPALS_SQL}),
+g AS (SELECT principal, privilege, object_name FROM ({_q.NORMALIZED_GRANTS_SQL}) n
+      WHERE privilege IN ('SELECT', 'USAGE', 'ALL PRIVILEGES')),
+rights AS (SELECT * FROM g UNION
+           SELECT lower(trim(owner)), 'ALL PRIVILEGES', lower(object_name) FROM catalog_objects),
+held AS (SELECT DISTINCT up.user_name, r.privilege, r.object_name
+         FROM up JOIN rights r ON r.principal = up.principal),
+t AS (SELECT DISTINCT lower(object_name) AS t FROM catalog_objects
+      WHERE upper(trim(object_type)) = 'TABLE'),
+anc AS (SELECT t, 0 AS lvl, t AS obj FROM t
+        UNION ALL SELECT t, 1, split_part(t, '.', 1) || '.' || split_part(t, '.', 2) FROM t
+        UNION ALL SELECT t, 2, split_part(t, '.', 1) FROM t),
+flags AS (
+  SELECT h.user_name, a.t,
+         bool_or(h.privilege IN ('SELECT', 'ALL PRIVILEGES')) AS sel,
+         bool_or(h.privilege IN ('USAGE', 'ALL PRIVILEGES') AND a.lvl >= 1) AS su,
+         bool_or(h.privilege IN ('USAGE', 'ALL PRIVILEGES') AND a.lvl = 2) AS cu
+  FROM anc a JOIN held h ON h.object_name = a.obj GROUP BY 1, 2)
+SELECT user_name, t AS table_name FROM flags WHERE sel AND su AND cu
+"""

@@ -56,6 +56,8 @@ CASES = [
     (governance.grant_usage_gaps, access.GRANT_USAGE_GAPS_SQL),
     (governance.group_membership_closure, access.GROUP_MEMBERSHIP_CLOSURE_SQL),
     (governance.schema_object_listing, access.SCHEMA_OBJECT_LISTING_SQL),
+    (governance.tag_access_decisions, access.TAG_ACCESS_DECISIONS_SQL),
+    (governance.effective_table_access, access.EFFECTIVE_TABLE_ACCESS_SQL),
     (governance.upstream_lineage, lineage.UPSTREAM_LINEAGE_SQL),
     (governance.downstream_impact, lineage.DOWNSTREAM_IMPACT_SQL),
     (governance.column_lineage_upstream, lineage.COLUMN_LINEAGE_UPSTREAM_SQL),
