@@ -137,3 +137,11 @@ SELECT upper(trim(d.country)) AS country, count(*) AS parts,
        CAST(sum(p.stock_qty) AS BIGINT) AS stock_total, avg(p.lead_days) AS avg_lead_days
 FROM p LEFT JOIN dim d ON p.turbine_id = d.turbine_id GROUP BY 1
 """
+
+DESCRIBE_LANDED_PARTS_SQL = """
+SELECT * FROM (VALUES (1, 'part_id', 'string'), (2, 'turbine_id', 'string'),
+                      (3, 'name', 'string'), (4, 'type', 'string'), (5, 'sensors', 'string'),
+                      (6, 'stock_qty', 'bigint'), (7, 'supplier', 'string'),
+                      (8, 'lead_days', 'bigint'), (9, 'notes', 'string'))
+  AS t(position, col_name, data_type)
+"""

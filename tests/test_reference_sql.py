@@ -66,6 +66,7 @@ CASES = [
     (landing.turbine_snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
     (landing.turbine_scd2_history, changes.SCD2_HISTORY_SQL),
     (landing.land_parts, parts.LAND_PARTS_SQL),
+    (landing.describe_landed_parts, parts.DESCRIBE_LANDED_PARTS_SQL),
     (landing.parts_per_sensor, parts.PARTS_PER_SENSOR_SQL),
     (landing.parts_stock_by_country, parts.PARTS_STOCK_BY_COUNTRY_SQL),
     (readings.orphan_turbine_references, cleaning.ORPHAN_TURBINE_REFERENCES_SQL),
