@@ -356,3 +356,18 @@ flags AS (
   FROM anc a JOIN held h ON h.object_name = a.obj GROUP BY 1, 2)
 SELECT user_name, t AS table_name FROM flags WHERE sel AND su AND cu
 """
+
+TURBINE_ROWS_FOR_FIRST_FILTERED_USER_SQL = f"""
+WITH up AS ({_USER_PRINCIPALS_SQL}),
+r AS (SELECT lower(trim(principal)) AS principal, upper(trim(rule_value)) AS v,
+             lower(trim(effect)) AS effect
+      FROM access_rules WHERE upper(trim(rule_type)) = 'ROW_FILTER'),
+who AS (SELECT min(up.user_name) AS u FROM up JOIN r ON r.principal = up.principal),
+allowed AS (SELECT DISTINCT r.v FROM r JOIN up ON r.principal = up.principal
+            WHERE up.user_name = (SELECT u FROM who) AND r.effect = 'allow'),
+silver AS (
+  SELECT turbine_id, model, site, country, {_q.num('lat')} AS lat, {_q.num('long')} AS long,
+         rated_kw, commissioned
+  FROM turbines WHERE lat <> 'ERROR' AND long <> 'ERROR')
+SELECT * FROM silver WHERE upper(trim(country)) IN (SELECT v FROM allowed)
+"""

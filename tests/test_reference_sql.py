@@ -58,6 +58,7 @@ CASES = [
     (governance.schema_object_listing, access.SCHEMA_OBJECT_LISTING_SQL),
     (governance.tag_access_decisions, access.TAG_ACCESS_DECISIONS_SQL),
     (governance.effective_table_access, access.EFFECTIVE_TABLE_ACCESS_SQL),
+    (governance.turbine_rows_for_principal, access.TURBINE_ROWS_FOR_FIRST_FILTERED_USER_SQL),
     (governance.upstream_lineage, lineage.UPSTREAM_LINEAGE_SQL),
     (governance.downstream_impact, lineage.DOWNSTREAM_IMPACT_SQL),
     (governance.column_lineage_upstream, lineage.COLUMN_LINEAGE_UPSTREAM_SQL),
