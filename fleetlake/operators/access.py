@@ -371,3 +371,29 @@ silver AS (
   FROM turbines WHERE lat <> 'ERROR' AND long <> 'ERROR')
 SELECT * FROM silver WHERE upper(trim(country)) IN (SELECT v FROM allowed)
 """
+
+MASKED_TURBINES_FOR_FIRST_MASKED_USER_SQL = f"""
+WITH up AS ({_USER_PRINCIPALS_SQL}),
+m AS (SELECT lower(trim(principal)) AS principal, lower(trim(target_column)) AS col,
+             CASE lower(trim(rule_value)) WHEN 'round1' THEN 1 WHEN 'hash' THEN 2
+                                          WHEN 'null' THEN 3 END AS strength
+      FROM access_rules WHERE upper(trim(rule_type)) = 'COLUMN_MASK'),
+who AS (SELECT min(up.user_name) AS u FROM up JOIN m ON m.principal = up.principal),
+mine AS (SELECT m.col, max(m.strength) AS s FROM m JOIN up ON m.principal = up.principal
+         WHERE up.user_name = (SELECT u FROM who) GROUP BY 1),
+silver AS (
+  SELECT turbine_id, site, country, {_q.num('lat')} AS lat, {_q.num('long')} AS long
+  FROM turbines WHERE lat <> 'ERROR' AND long <> 'ERROR')
+SELECT turbine_id,
+       CASE WHEN (SELECT s FROM mine WHERE col = 'site') = 3 THEN NULL
+            WHEN (SELECT s FROM mine WHERE col = 'site') = 2 THEN sha256(site)
+            ELSE site END AS site,
+       country,
+       CASE WHEN (SELECT s FROM mine WHERE col = 'lat') >= 2 THEN NULL
+            WHEN (SELECT s FROM mine WHERE col = 'lat') = 1 THEN round(lat, 1)
+            ELSE lat END AS lat,
+       CASE WHEN (SELECT s FROM mine WHERE col = 'long') >= 2 THEN NULL
+            WHEN (SELECT s FROM mine WHERE col = 'long') = 1 THEN round(long, 1)
+            ELSE long END AS long
+FROM silver
+"""

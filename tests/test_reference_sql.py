@@ -59,6 +59,7 @@ CASES = [
     (governance.tag_access_decisions, access.TAG_ACCESS_DECISIONS_SQL),
     (governance.effective_table_access, access.EFFECTIVE_TABLE_ACCESS_SQL),
     (governance.turbine_rows_for_principal, access.TURBINE_ROWS_FOR_FIRST_FILTERED_USER_SQL),
+    (governance.masked_turbines_for_principal, access.MASKED_TURBINES_FOR_FIRST_MASKED_USER_SQL),
     (governance.upstream_lineage, lineage.UPSTREAM_LINEAGE_SQL),
     (governance.downstream_impact, lineage.DOWNSTREAM_IMPACT_SQL),
     (governance.column_lineage_upstream, lineage.COLUMN_LINEAGE_UPSTREAM_SQL),
