@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import ngram_scoring, toxicity
-from fleetlake.llm.shared import held_out, table
+from fleetlake.llm import (byte_pairs, fingerprints, line_dedup, mixing, near_duplicates, nearest,
+                           ngram_scoring, sequence_files, surrogates, toxicity)
+from fleetlake.llm.shared import held_out, stored, table
+from fleetlake.session import work_path
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +29,63 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    planned = mixing.plan_mix(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return planned.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
+                          (F.col("_mix.size") * F.size("_mix.shards")).alias("taken"), "_mix.shards")
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by keyed surrogates."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key="fleetlake")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines without those that many documents share."""
+    left = line_dedup.drop_shared_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", F.col("_lines").alias("n_lines"), F.col("_dropped").alias("n_dropped"),
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprints.compare_versions(table(spark, folder, "documents"))
+
+
+def token_sequence_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place and checksum, read back from the token files."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    target = work_path(spark, "token_sequences", uuid.uuid4().hex)
+    files = stored(sequence_files.write_sequences(table(spark, folder, "documents"), target, tokenizer))
+    return sequence_files.read_documents(files, target)
+
+
+def byte_pair_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes they decode to."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return byte_pair_columns(docs, tokenizer_dir)
+
+
+def byte_pair_columns(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pairs = byte_pairs.BytePairs(ranks).learn_common_words(docs)
+    # One array holds the ids for all three results.
+    results = F.transform(F.array(pairs.encode("text")), lambda ids: F.struct(
+        F.size(ids).cast("long").alias("n_tokens"), F.sha2(byte_pairs.little_endian(ids), 256).alias("ids_sha256"),
+        F.sha2(pairs.decode(ids), 256).alias("decoded_sha256")))
+    return docs.select("doc_id", F.inline(results))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and its class of near duplicates."""
+    return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.session import ensure_checkpoint_dir
+from fleetlake.session import ensure_checkpoint_dir, work_path
 
 #: Words are what lies between these ASCII blanks.
 BLANKS = r"\x20\x09-\x0D"
@@ -30,3 +32,23 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def landed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    The files' size tells Spark whether a join may broadcast the table.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "landed", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def uniform(*parts: Column) -> Column:
+    """A number in [0, 1) that depends on the given values alone."""
+    return F.pmod(F.xxhash64(*parts), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
