@@ -10,6 +10,8 @@ folder so the plan does not grow with the depth of the graph.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def bfs(edges: DataFrame, start: DataFrame, node_cols: list[str],
-        max_rounds: int = 10_000) -> DataFrame:
+def bfs(edges: DataFrame, start: DataFrame, node_cols: list[str]) -> DataFrame:
     """Nodes reachable from ``start`` in one or more steps, with the fewest steps.
 
     ``edges`` has ``src_<c>`` and ``dst_<c>`` for every node column ``c``;
@@ -38,7 +39,7 @@ def bfs(edges: DataFrame, start: DataFrame, node_cols: list[str],
     e = edges.select(*src, *dst).distinct()
     frontier = start.select(*node_cols).distinct()
     reached = None
-    for step in range(1, max_rounds + 1):
+    for step in itertools.count(1):
         cond = [F.col(c) == F.col(s) for c, s in zip(node_cols, src)]
         nxt = (frontier.join(e, cond)
                .select(*[F.col(d).alias(c) for d, c in zip(dst, node_cols)]).distinct())
@@ -56,7 +57,7 @@ def bfs(edges: DataFrame, start: DataFrame, node_cols: list[str],
     return reached.withColumn("distance", F.col("distance").cast("int"))
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst, distance) pairs with dst reachable from src, at least distance.
 
     Runs the breadth-first search from every node at once; the frontier is a
@@ -67,7 +68,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     frontier = e.select(F.col("src").alias("origin"), F.col("dst").alias("node"))
     reached = _cut(frontier.withColumn("distance", F.lit(1)), CHECKPOINT_EVERY)
     frontier = reached.select("origin", "node")
-    for step in range(2, max_rounds + 1):
+    for step in itertools.count(2):
         nxt = (frontier.join(e, F.col("node") == F.col("src"))
                .select("origin", F.col("dst").alias("node")).distinct()
                .join(reached.select("origin", "node"), ["origin", "node"], "left_anti"))

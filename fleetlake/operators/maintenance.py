@@ -47,19 +47,19 @@ def failure_training_set(clean: DataFrame, intervals: DataFrame, turbines: DataF
 
 
 def model_features(training: DataFrame) -> DataFrame:
-    """Numeric features; sensor E also relative to the turbine's level and to the day before.
+    """Numeric features; sensor E also relative to the turbine's level so far and to the day before.
 
     Both windows run over one turbine's days (about thirty rows a month),
     never over its readings.
     """
-    per_turbine = Window.partitionBy("turbine_id")
     by_day = Window.partitionBy("turbine_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (training
             .withColumn("was_faulty", (F.col("status_at_start") == "faulty").cast("double"))
             .withColumn("sensor_e_lift",
-                        F.col("sensor_e_avg") - F.avg("sensor_e_avg").over(per_turbine))
+                        F.col("sensor_e_avg") - F.avg("sensor_e_avg").over(so_far))
             .withColumn("sensor_e_max_lift",
-                        F.col("sensor_e_max") - F.avg("sensor_e_max").over(per_turbine))
+                        F.col("sensor_e_max") - F.avg("sensor_e_max").over(so_far))
             .withColumn("sensor_e_rise", F.col("sensor_e_avg") - F.lag("sensor_e_avg").over(by_day))
             .withColumn("sensor_e_max_rise",
                         F.col("sensor_e_max") - F.lag("sensor_e_max").over(by_day))

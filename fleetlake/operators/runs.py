@@ -21,7 +21,10 @@ def task_failure_rates(runs: DataFrame) -> DataFrame:
 
 
 def slow_runs(runs: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Runs longer than ``factor`` times their task's exact median successful duration."""
+    """Runs longer than ``factor`` times their task's exact median successful duration.
+
+    The ratio is null for a median of 0.
+    """
     keys = ["job_name", "task_key"]
     medians = exact_median(runs.where(F.col("status") == "SUCCESS"), keys, "duration_s",
                            "median_s")
@@ -29,7 +32,7 @@ def slow_runs(runs: DataFrame, factor: float = 3.0) -> DataFrame:
             .join(medians, keys)
             .where(F.col("duration_s") > factor * F.col("median_s"))
             .select("run_id", "job_name", "task_key", "status", "duration_s", "median_s",
-                    (F.col("duration_s") / F.col("median_s")).alias("ratio")))
+                    F.try_divide("duration_s", "median_s").alias("ratio")))
 
 
 def failure_signatures(runs: DataFrame) -> DataFrame:
