@@ -36,13 +36,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _literal_map(entries: dict[str, object], value_type: str):
-    """A lookup in a map that the plan holds as a literal."""
-    buckets: list[dict] = [{} for _ in range(max(1, len(entries) // 4))]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-    return lambda key: F.get(table, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+class LiteralMap:
+    """A map that the plan holds as a literal.
+
+    An expression binds ``table`` once with ``_let`` and looks keys up in that, as
+    every mention of ``table`` puts a copy of the whole map into the plan.
+    """
+
+    def __init__(self, entries: dict[str, object], value_type: str):
+        self.buckets = max(1, len(entries) // 4)
+        buckets: list[dict] = [{} for _ in range(self.buckets)]
+        for key, value in entries.items():
+            buckets[zlib.crc32(key.encode()) % self.buckets][key] = value
+        self.table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+
+    def get(self, table: Column, key: Column) -> Column:
+        return F.get(table, (F.crc32(key.cast("binary")) % self.buckets).cast("int"))[key]
 
 
 def _let(value: Column, use) -> Column:
@@ -52,17 +61,20 @@ def _let(value: Column, use) -> Column:
 
 class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
-        self.rank = _literal_map({piece.hex().upper(): rank for piece, rank in ranks.items()}, "int")
+        self.ranks = LiteralMap({piece.hex().upper(): rank for piece, rank in ranks.items()}, "int")
         pieces = [""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece.hex()
         self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
         self.common = None
 
-    def fold(self, word: Column) -> Column:
-        """The ids of one word."""
+    def fold(self, word: Column, table: Column) -> Column:
+        """The ids of one word, by the bound table of ranks."""
+        def rank(piece):
+            return self.ranks.get(table, piece)
+
         def pair(a, b):
-            return F.coalesce(self.rank(F.concat(a, b)), F.lit(_NONE))
+            return F.coalesce(rank(F.concat(a, b)), F.lit(_NONE))
 
         def merge(state, _):
             lowest = F.array_min(state.ranks)
@@ -89,8 +101,8 @@ class BytePairs:
             F.substring(digits, i * 2 + 1, F.lit(2)), b))
         start = F.struct(bytes_.alias("pieces"), ranks.alias("ranks"))
         pieces = F.aggregate(bytes_, start, merge).pieces
-        return F.transform(pieces, lambda p: F.coalesce(self.rank(p), F.raise_error(F.lit("byte without a rank"))
-                                                        .cast("int")))
+        return F.transform(pieces, lambda p: F.coalesce(
+            rank(p), F.raise_error(F.lit("byte without a rank")).cast("int")))
 
     def learn_common_words(self, texts: DataFrame, share: float = WORD_SHARE) -> "BytePairs":
         """Fold the frequent words of the column ``text`` once."""
@@ -99,21 +111,23 @@ class BytePairs:
         total = counts.agg(F.sum("n")).first()[0] or 0
         # At most 1 / share words reach this share.
         found = counts.where(F.col("n") >= max(2.0, share * total)).select(
-            "word", self.fold(F.col("word")).alias("ids")).collect()
+            "word", _let(self.ranks.table, lambda table: self.fold(F.col("word"), table)).alias("ids")).collect()
         counts.unpersist()
-        self.common = _literal_map({r.word: r.ids for r in found}, "array<int>") if found else None
+        self.common = LiteralMap({r.word: r.ids for r in found}, "array<int>")
         return self
 
     def encode(self, text: str) -> Column:
         """The ids of a text column."""
-        def ids(word):
-            return F.coalesce(self.common(word), self.fold(word)) if self.common else self.fold(word)
+        def every_word(ranks, common):
+            return F.flatten(F.transform(words(text), lambda word: F.coalesce(
+                common_words.get(common, word), self.fold(word, ranks))))
 
-        return F.flatten(F.transform(words(text), ids))
+        common_words = self.common or LiteralMap({}, "array<int>")
+        return _let(self.ranks.table, lambda ranks: _let(common_words.table, lambda common: every_word(ranks, common)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids."""
-        return F.unhex(F.concat_ws("", F.transform(ids, lambda i: F.get(self.pieces, i))))
+        return _let(self.pieces, lambda pieces: F.unhex(F.concat_ws("", F.transform(ids, lambda i: F.get(pieces, i)))))
 
 
 def words(text: str) -> Column:
