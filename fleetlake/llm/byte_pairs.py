@@ -113,7 +113,7 @@ class BytePairs:
         found = counts.where(F.col("n") >= max(2.0, share * total)).select(
             "word", _let(self.ranks.table, lambda table: self.fold(F.col("word"), table)).alias("ids")).collect()
         counts.unpersist()
-        self.common = LiteralMap({r.word: r.ids for r in found}, "array<int>")
+        self.common = LiteralMap({r.word: r.ids for r in found}, "array<int>") if found else None
         return self
 
     def encode(self, text: str) -> Column:
