@@ -10,43 +10,49 @@ from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_id, normalize_upper
 from fleetlake.operators.fleet import turbine_dim
 
-# Numbers are read as text first so that a quoted count ("54") is accepted.
+# Numbers are read as text first so that a quoted count ("54") is accepted, and
+# so are the sensors, which a second schema reads as a list.
 PART_JSON_SCHEMA = StructType([
     StructField("part_id", StringType()),
     StructField("turbine_id", StringType()),
     StructField("name", StringType()),
     StructField("type", StringType()),
-    StructField("sensors", ArrayType(StringType())),
+    StructField("sensors", StringType()),
     StructField("stock_qty", StringType()),
     StructField("supplier", StringType()),
     StructField("lead_days", StringType()),
     StructField("notes", StringType()),
-    StructField("_corrupt_record", StringType()),
 ])
+SENSORS_JSON_SCHEMA = StructType([StructField("sensors", ArrayType(StringType()))])
 PART_COLUMNS = ["part_id", "turbine_id", "name", "type", "sensors", "stock_qty", "supplier",
                 "lead_days", "notes"]
 
 
 def _count(c: Column) -> Column:
-    """A run of digits (quoted or not) as BIGINT, anything else NULL."""
+    """A whole number (quoted or not) as BIGINT, anything else NULL."""
     text = F.trim(c)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
 def parse_part_lines(lines: DataFrame) -> DataFrame:
     """Parse (value, source_file) lines; adds ``parsed`` (true for a whole JSON object).
 
-    Blank lines are dropped.  A line that is cut off or is not a JSON
-    object keeps ``parsed`` false so it can be quarantined.
+    Blank lines are dropped.  A line that is cut off, holds anything besides one
+    JSON object, or is none keeps ``parsed`` false so it can be quarantined.
+    ``sensors`` is NULL when the object holds no list there.
     """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    # As a list, a line with more than one object or with trailing text stands out.
+    listed = F.concat(F.lit("["), "value", F.lit("]"))
     rows = (lines.where(F.trim("value") != "")
-            .withColumn("_j", F.from_json("value", PART_JSON_SCHEMA, opts)))
-    ok = (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
-          & F.ltrim("value").startswith("{") & F.rtrim("value").endswith("}"))
+            .withColumn("_all", F.from_json(listed, ArrayType(PART_JSON_SCHEMA)))
+            .withColumn("_j", F.get("_all", F.lit(0)))
+            .withColumn("_s", F.get(F.from_json(listed, ArrayType(SENSORS_JSON_SCHEMA)), F.lit(0))))
+    ok = F.coalesce((F.size("_all") == 1) & F.col("_j").isNotNull()
+                    & F.ltrim("value").startswith("{"), F.lit(False))
     return rows.select(
         "value", "source_file", ok.alias("parsed"),
-        *[F.col(f"_j.{c}").alias(c) for c in ["part_id", "turbine_id", "name", "type", "sensors"]],
+        *[F.col(f"_j.{c}").alias(c) for c in ["part_id", "turbine_id", "name", "type"]],
+        F.col("_s.sensors").alias("sensors"),
         _count(F.col("_j.stock_qty")).alias("stock_qty"),
         F.col("_j.supplier").alias("supplier"),
         _count(F.col("_j.lead_days")).alias("lead_days"),
@@ -102,10 +108,10 @@ SELECT json_extract_string(value, '$.part_id') AS part_id,
        json_extract_string(value, '$.name') AS name,
        json_extract_string(value, '$.type') AS type,
        TRY_CAST(json_extract(value, '$.sensors') AS VARCHAR[]) AS sensor_list,
-       CASE WHEN regexp_full_match({_COUNT_TEXT.format('stock_qty')}, '[0-9]+')
+       CASE WHEN regexp_full_match({_COUNT_TEXT.format('stock_qty')}, '-?[0-9]+')
             THEN TRY_CAST({_COUNT_TEXT.format('stock_qty')} AS BIGINT) END AS stock_qty,
        json_extract_string(value, '$.supplier') AS supplier,
-       CASE WHEN regexp_full_match({_COUNT_TEXT.format('lead_days')}, '[0-9]+')
+       CASE WHEN regexp_full_match({_COUNT_TEXT.format('lead_days')}, '-?[0-9]+')
             THEN TRY_CAST({_COUNT_TEXT.format('lead_days')} AS BIGINT) END AS lead_days,
        json_extract_string(value, '$.notes') AS notes
 FROM part_records

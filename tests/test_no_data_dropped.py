@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import maintenance, runs
+from fleetlake.operators import maintenance, parts, runs
 from fleetlake.streaming import feed
 
 
@@ -51,3 +51,37 @@ def test_slow_runs_with_a_zero_median(spark):
     slow = runs.slow_runs(table).collect()
     assert [(r.run_id, r.ratio) for r in slow] == [(3, None)]
     assert slow[0].median_s == pytest.approx(0)
+
+
+def test_late_copy_of_a_streamed_reading_is_dropped(spark, tmp_path):
+    root = tmp_path / "landing"
+    root.mkdir()
+
+    def land(name: str, received: str, *readings: str):
+        lines = [f"t1,2025-03-01 {time_},1,1,1,1,1,1,1,7,{received}" for time_ in readings]
+        (root / name).write_text("\n".join([",".join(feed.LANDED_COLUMNS), *lines]) + "\n")
+        feed.stream_silver(spark, str(root), str(tmp_path / "silver"), str(tmp_path / "rejects"),
+                           str(tmp_path / "state"))
+
+    land("first.csv", "2025-03-01 10:00:05.000000Z", "10:00:00.000")
+    land("late.csv", "2025-03-04 11:00:00.000000Z", "10:00:00.000", "10:00:01.000")
+    found = feed.read_silver(spark, str(tmp_path / "silver")).orderBy("ts").collect()
+    assert [r.source_file for r in found] == ["first.csv", "late.csv"]
+
+
+def test_only_whole_part_objects_are_parsed(spark):
+    # Lines made up for the test, some of them corrupted.
+    lines = {
+        '{"part_id":"a","sensors":["x",null],"stock_qty":-3,"lead_days":"54"}': ("a", ["x", None], -3, 54),
+        ' {"part_id":"b","sensors":"x"} ': ("b", None, None, None),
+        '{"part_id":"c"}{"part_id":"d"}': None,
+        '{"part_id":"c"},{"part_id":"d"}': None,
+        '{"part_id":"e"} junk}': None,
+        '{"part_id":"f"': None,
+        '["g"]': None,
+        'null': None,
+    }
+    table = spark.createDataFrame([(v, "f") for v in lines], "value string, source_file string")
+    got = {r.value: (r.part_id, r.sensors, r.stock_qty, r.lead_days) if r.parsed else None
+           for r in parts.parse_part_lines(table).collect()}
+    assert got == lines
