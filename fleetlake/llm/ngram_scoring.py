@@ -1,16 +1,19 @@
-"""Log-probabilities of texts under a weighted backoff automaton.
+"""Log-probabilities of texts under a backoff n-gram model.
 
-Words are counted over all training texts.  An n-gram becomes a state when it
-makes up at least ``NGRAM_SHARE`` of them, so each order has at most
-``1 / NGRAM_SHARE`` states at any corpus size.  A state's arcs hold
-absolutely discounted probabilities; a word without an arc takes the failure
-arc to the next shorter context, weighted so that each state's probabilities
-sum to one.  The root covers every word with its additively smoothed share.
+Every word of the training texts is kept, and every longer n-gram that occurs at
+least ``LEAST_COUNT`` times, at any corpus size.  Kept n-grams have absolutely
+discounted probabilities; any other takes the failure weight of its context and
+the probability of the n-gram without its first word, so that the probabilities
+after each context sum to one.  Words alone have additively smoothed shares.
 
-One pass over a text carries the state and adds up the log-probabilities.
-Only frequent words can have arcs, and only these are sent to the tasks; the
-counts of all other words, which grow with the corpus, meet the texts in a
-join on the word.
+A text's log-probability is then a sum over its words and n-grams of one weight
+each: an n-gram's own log-probability less what backing off would have given,
+and its failure weight as a context.  What isn't kept weighs nothing.  The
+weights are a table that grows with the corpus and meets the texts in a join.
+The few n-grams that make up at least ``COMMON_SHARE`` of all are also sent to
+every task, which saves their rows in the join.
+
+Words and n-grams are named by 64-bit hashes.
 
 Defined results: a null text counts as empty, and an empty text is one end
 mark; repeated rows are scored one by one and counted one by one; without
@@ -19,27 +22,25 @@ training texts every word is unknown and gets the smoothing share alone.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.shared import stored, text_key
+from fleetlake.llm.shared import landed, text_key
 
 ORDER = 3
-#: Share of all words at which a word is sent to every task, and at which an
-#: n-gram becomes a state.
-WORD_SHARE = 1e-6
-NGRAM_SHARE = 5e-6
+#: How often an n-gram of two or more words has to occur.
+LEAST_COUNT = 2
+COMMON_SHARE = 1e-6
 SMOOTHING = 0.1
 DISCOUNT = 0.75
 #: Ends every text, and is the context of a text's first word.
 END = b""
-_SHIFT = 20
-_PENDING = 300_000
+_SEED = 42
+_RUN_BYTES = 4_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -47,149 +48,125 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (binary) and ``n`` over the binary column ``text``, end marks included."""
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(words_of(text))
-                seen[END] += 1
-                if len(seen) > _PENDING:
-                    yield _batch(seen)
-                    seen = Counter()
-        if seen:
-            yield _batch(seen)
-
-    def _batch(seen):
-        return pa.RecordBatch.from_pydict({
-            "word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
-
-    return (texts.mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key in the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted) & (wanted >= 0), at, -1)
-
-
-class Automaton:
-    """States, arcs and failure weights; state 0 is the root.
-
-    ``levels[k]`` holds the kept (k + 2)-grams as sorted keys, each the index
-    of its prefix one level down joined with the id of its last word.
-    """
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The same as Spark's ``xxhash64(context, shorter)`` of two longs."""
+    a, b, c, d, e = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                            0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    seed = np.full(len(context), _SEED, np.uint64)
+    for part in (context, shorter):
+        x = (seed + e + np.uint64(8)) ^ _turned(part.view(np.uint64) * b, 31) * a
+        x = _turned(x, 27) * a + d
+        x = (x ^ x >> np.uint64(33)) * b
+        x = (x ^ x >> np.uint64(29)) * c
+        seed = x ^ x >> np.uint64(32)
+    return seed.view(np.int64)
 
-    def __init__(self, words: dict[bytes, int], total: int, distinct: int):
-        self.ids = {w: i for i, w in enumerate(words)}
-        self.word_counts = np.fromiter(words.values(), np.int64, len(words))
-        self.total, self.distinct = total, distinct
-        self.levels: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
 
-    def root_share(self, n):
+def runs(batches, *columns: str):
+    """Texts in runs of bounded size: the other columns, word hashes, and where each text ends.
+
+    An end mark stands before the first text and after each.
+    """
+    import xxhash
+
+    def run(rows, texts):
+        seen: dict[bytes, int] = {}
+        ids, ends = [end], []
+        for text in texts:
+            ids += [seen[w] if w in seen else seen.setdefault(w, xxhash.xxh64_intdigest(w, _SEED))
+                    for w in words_of(text)]
+            ids.append(end)
+            ends.append(len(ids) - 1)
+        return rows, np.array(ids, np.uint64).view(np.int64), np.array(ends)
+
+    end = xxhash.xxh64_intdigest(END, _SEED)
+    for batch in batches:
+        start, texts, size = 0, [], 0
+        for i, text in enumerate(batch.column("text")):
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= _RUN_BYTES or i == batch.num_rows - 1:
+                yield run(batch.select(list(columns)).slice(start, len(texts)), texts)
+                start, texts, size = i + 1, [], 0
+
+
+def grams(ids: np.ndarray, order: int):
+    """For 1 to ``order`` words: where n-grams end in the run, their contexts, the n-grams without
+    their first words, and their own hashes.
+
+    The end mark may open or close an n-gram but not stand inside it.
+    """
+    at, whole = np.arange(1, len(ids)), ids
+    yield at, np.zeros(len(at), np.int64), ids[1:], ids[1:]
+    for n in range(2, order + 1):
+        if n > 2:
+            at = at[ids[at - n + 2] != ids[0]]
+        context, shorter = whole[at - 1], whole[at]
+        own = joined(context, shorter)
+        yield at, context, shorter, own
+        whole = np.zeros_like(ids)
+        whole[at] = own
+
+
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """``words``, ``context``, ``shorter``, ``gram`` and ``n`` of all words and the kept n-grams."""
+    def count(batches):
+        for _, ids, _ in runs(batches):
+            for words, (_, context, shorter, own) in enumerate(grams(ids, order), 1):
+                _, first, n = np.unique(own, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "words": np.full(len(n), words, np.int32), "context": context[first],
+                    "shorter": shorter[first], "n": n})
+
+    return (texts.mapInArrow(count, "words int, context long, shorter long, n long")
+            .groupBy("words", "context", "shorter").agg(F.sum("n").alias("n"))
+            .where((F.col("words") == 1) | (F.col("n") >= LEAST_COUNT))
+            .withColumn("gram", F.when(F.col("words") == 1, F.col("shorter"))
+                        .otherwise(F.xxhash64("context", "shorter"))))
+
+
+class Model:
+    """``weights`` has ``gram``, ``n``, ``weight`` and, for words alone, ``base``."""
+
+    def __init__(self, texts: DataFrame, order: int = ORDER):
+        counts = landed(count_grams(texts, order))
+        words = counts.where("words = 1")
+        self.order = order
+        self.total, self.distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        last = words.select("gram", "n", self.share(F.col("n")).alias("p"))
+        parts = [last.select("gram", "n", F.log10("p").alias("weight"), F.log10("p").alias("base"))]
+        none = F.lit(None).cast("double").alias("base")
+        for n in range(2, order + 1):
+            # An n-gram's context and the n-gram without its first word are at least as frequent, so both are kept.
+            rows = landed(
+                counts.where(F.col("words") == n).select("gram", "context", "shorter", "n")
+                .join(last.select(F.col("gram").alias("shorter"), F.col("p").alias("lower")), "shorter")
+                .join(last.select(F.col("gram").alias("context"), F.col("n").alias("above")), "context")
+                .select("gram", "context", "n", ((F.col("n") - DISCOUNT) / F.col("above")).alias("p"), "lower"))
+            left = [F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("p", "lower")]
+            failure = landed(rows.groupBy("context").agg(F.log10(left[0] / left[1]).alias("failure")))
+            parts += [rows.join(failure, "context").select(
+                          "gram", "n", (F.log10(F.col("p") / F.col("lower")) - F.col("failure")).alias("weight"), none),
+                      failure.select(F.col("context").alias("gram"), F.lit(0).cast("long").alias("n"),
+                                     F.col("failure").alias("weight"), none)]
+            last = rows.select("gram", "n", "p")
+        self.weights = landed(reduce(DataFrame.unionByName, parts).groupBy("gram").agg(
+            F.max("n").alias("n"), F.sum("weight").alias("weight"), F.max("base").alias("base")))
+
+    def share(self, n: Column) -> Column:
+        """The smoothed share of a word that occurs ``n`` times."""
         return (n + SMOOTHING) / (self.total + SMOOTHING * (self.distinct + 1))
 
-    def _keys(self, prefix: np.ndarray, ids: np.ndarray, order: int) -> np.ndarray:
-        """Each n-gram's key where its last word stands, or -1.
-
-        The end mark may open or close an n-gram but not stand inside it.
-        """
-        known = (prefix[:-1] >= 0) & (ids[1:] >= 0)
-        if order > 2:
-            known &= ids[:-1] != self.ids.get(END, -2)
-        return np.concatenate([[-1], np.where(known, prefix[:-1] << _SHIFT | ids[1:], -1)])
-
-    def grams(self, ids: np.ndarray) -> np.ndarray:
-        """Keys of the n-grams one order above the kept ones, in a run of word ids."""
-        prefix = ids
-        for k, level in enumerate(self.levels):
-            prefix = _find(level, self._keys(prefix, ids, k + 2))
-        keys = self._keys(prefix, ids, len(self.levels) + 2)
-        return keys[keys >= 0]
-
-    def compile(self) -> "Automaton":
-        """Arcs from state and word to next state and log-probability, and failure arcs.
-
-        The states are the root, the words, then the n-grams of each order but
-        the highest.  An n-gram without its first word is at least as frequent,
-        so it is always kept too.
-        """
-        share = self.root_share(self.word_counts)
-        self.arcs = {w: (1 + w, p) for w, p in enumerate(np.log10(share).tolist())}
-        self.fail = [0] * (1 + len(share))
-        self.weight = [0.0] * (1 + len(share))
-        first, above, lower, shorter = 1, self.word_counts, share, None
-        for k, (keys, counts) in enumerate(zip(self.levels, self.counts)):
-            prefix, word = keys >> _SHIFT, keys & ((1 << _SHIFT) - 1)
-            shorter = _find(self.levels[k - 1], shorter[prefix] << _SHIFT | word) if k else word
-            p = (counts - DISCOUNT) / above[prefix]
-            kept = np.bincount(prefix, p, len(above))
-            covered = np.bincount(prefix, lower[shorter], len(above))
-            left = np.log10(np.maximum(1 - kept, 1e-9) / np.maximum(1 - covered, 1e-9))
-            self.weight[first:first + len(above)] = left.tolist()
-            last = k == len(self.levels) - 1
-            fail = (first + shorter).tolist()
-            target = fail if last else range(first + len(above), first + len(above) + len(keys))
-            self.arcs.update(zip(((first + prefix) << _SHIFT | word).tolist(),
-                                 zip(target, np.log10(p).tolist())))
-            if not last:
-                self.fail += fail
-                self.weight += [0.0] * len(keys)
-            first, above, lower = first + len(above), counts, p
-        return self
-
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """The next state and the log-probability of a known frequent word."""
-        lost = 0.0
-        while True:
-            arc = self.arcs.get(state << _SHIFT | word)
-            if arc:
-                return arc[0], lost + arc[1]
-            lost += self.weight[state]
-            state = self.fail[state]
-
-    def leave(self, state: int) -> float:
-        """The failure weights from a state down to the root, for a word without arcs."""
-        lost = 0.0
-        while state:
-            lost += self.weight[state]
-            state = self.fail[state]
-        return lost
-
-
-def train(texts: DataFrame, order: int = ORDER) -> tuple[Automaton, DataFrame]:
-    """The automaton, and the counts of all words, from the binary column ``text``."""
-    counts = stored(count_words(texts))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / WORD_SHARE words reach this share.
-    frequent = (counts.where(F.col("n") >= max(1, WORD_SHARE * total)).orderBy("word").collect()
-                if total else [])
-    model = Automaton({bytes(r.word): r.n for r in frequent}, total, distinct)
-    for _ in range(2, order + 1):
-        def count(batches):
-            ids = model.ids
-            end = ids.get(END, -1)
-            for batch in batches:
-                run = [end]
-                for text in batch.column("text").to_pylist():
-                    run += [ids.get(w, -1) for w in words_of(text)]
-                    run.append(end)
-                keys, n = np.unique(model.grams(np.array(run, np.int64)), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"gram": keys, "n": n})
-
-        # At most 1 / NGRAM_SHARE n-grams reach this share.
-        kept = (texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= max(2, NGRAM_SHARE * total)).orderBy("gram").collect())
-        if not kept:
-            break
-        model.levels.append(np.array([r.gram for r in kept], np.int64))
-        model.counts.append(np.array([r.n for r in kept], np.int64))
-    return model.compile(), counts
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes, weights and base weights of at most ``order / COMMON_SHARE`` n-grams."""
+        rows = self.weights.where(F.col("n") >= max(1, COMMON_SHARE * self.total)).toArrow()
+        hashes, weight, base = (rows.column(c).to_numpy() for c in ("gram", "weight", "base"))
+        order = np.argsort(hashes)
+        return hashes[order], weight[order], base[order].astype(float)
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
@@ -197,75 +174,55 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
 
     ``docs`` has ``doc_id`` and ``text``; the model learns from the rows where
     ``training`` holds.  ``base_score`` is the text's log10 probability with
-    every word taken alone, ``score`` that under the automaton.
+    every word taken alone, ``score`` that under the model.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                        text_key(F.col("text")).alias("text_key"), training.alias("_training"))
-    model, counts = train(texts.where("_training").select("text"), order)
-
-    def walk(batches):
-        """A row for each text, and one for each of its words that the tasks don't know."""
-        ids, arcs = model.ids, model.arcs
-        alone = np.log10(model.root_share(model.word_counts)).tolist()
-        start = 1 + ids[END] if END in ids else 0
-        for batch in batches:
-            rows: dict[str, list] = {k: [] for k in ("at", "word", "n", "known", "base", "score", "texts")}
-            for at, text in enumerate(batch.column("text").to_pylist()):
-                words = words_of(text)
-                words.append(END)
-                state, score, base, known, rare = start, 0.0, 0.0, 0, Counter()
-                for word in words:
-                    i = ids.get(word)
-                    if i is None:
-                        score += model.leave(state)
-                        state = 0
-                        rare[word] += 1
-                        continue
-                    known += 1
-                    base += alone[i]
-                    arc = arcs.get(state << _SHIFT | i)
-                    if arc:
-                        state = arc[0]
-                        score += arc[1]
-                    else:
-                        state, p = model.step(state, i)
-                        score += p
-                for key, values in (("at", [at] * (1 + len(rare))), ("word", [None, *rare]),
-                                    ("n", [len(words), *rare.values()]),
-                                    ("known", [known] + [0] * len(rare)),
-                                    ("base", [base] + [0.0] * len(rare)),
-                                    ("score", [score] + [0.0] * len(rare)),
-                                    ("texts", [1] + [0] * len(rare))):
-                    rows[key] += values
-            at = pa.array(rows.pop("at"), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("text_key").take(at),
-                 pa.array(rows["word"], pa.binary()), pa.array(rows["n"], pa.int64()),
-                 pa.array(rows["known"], pa.int64()), pa.array(rows["base"], pa.float64()),
-                 pa.array(rows["score"], pa.float64()), pa.array(rows["texts"], pa.int32())],
-                names=["doc_id", "text_key", "word", "n", "known", "base", "score", "texts"])
+                        F.xxhash64("doc_id", text_key(F.col("text"))).alias("row"), training.alias("_training"))
+    model = Model(texts.where("_training").select("text"), order)
+    hashes, weights, bases = model.common()
+
+    def look_up(batches):
+        """A row for each text, and one for each of its words and n-grams that the tasks don't know."""
+        for rows, ids, ends in runs(batches, "doc_id", "row"):
+            keys, size = rows.column("row").to_numpy(), len(ends)
+            sums = {"known": np.zeros(size), "base": np.zeros(size), "score": np.zeros(size)}
+            for n, (at, _, _, own) in enumerate(grams(ids, order), 1):
+                text = np.searchsorted(ends, at)
+                found = np.zeros(len(own), bool)
+                if len(hashes):
+                    place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                    found = hashes[place] == own
+                    place, where = place[found], text[found]
+                    sums["score"] += np.bincount(where, weights[place], size)
+                    if n == 1:
+                        sums["known"] += np.bincount(where, minlength=size)
+                        sums["base"] += np.bincount(where, bases[place], size)
+                yield batch(keys[text[~found]], own[~found])
+            # A text's own row has no n-gram to look up; its key spreads these rows.
+            yield batch(keys, keys, doc_id=rows.column("doc_id"), tokens=np.diff(ends, prepend=0),
+                        known=sums["known"].astype(np.int64), base=sums["base"], score=sums["score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = texts.select("doc_id", "text_key", "text").mapInArrow(
-        walk, f"doc_id {id_type}, text_key long, word binary, n long, known long, base double,"
-              " score double, texts int")
-    # A text's own row has no word to look up; a key of its own spreads these rows.
-    key = F.coalesce("word", F.concat(F.lit(" "), F.hex("text_key")).cast("binary"))
-    rare_counts = counts.select(F.col("word").alias("key"), F.col("n").alias("seen"))
-    own = F.col("texts") == 1
-    share = (F.coalesce("seen", F.lit(0)) + SMOOTHING) / (
-        model.total + SMOOTHING * (model.distinct + 1))
-    alone = F.when(own, 0.0).otherwise(F.col("n") * F.log10(share))
-    sums = (parts.withColumn("key", key).join(rare_counts, "key", "left")
-            .groupBy("doc_id", "text_key")
-            .agg(F.sum("texts").alias("copies"), F.sum(F.when(own, F.col("n"))).alias("n_tokens"),
-                 F.sum(F.when(own, F.col("known")).when(F.col("seen") > 0, F.col("n"))
-                       .otherwise(0)).alias("n_known"),
-                 F.sum(F.col("base") + alone).alias("base_score"),
-                 F.sum(F.col("score") + alone).alias("score")))
+    id_arrow = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
+    kinds = {"doc_id": id_arrow, "tokens": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+
+    def batch(row, gram, **values):
+        return pa.RecordBatch.from_pydict({"row": row, "gram": gram} | {
+            name: values.get(name, pa.nulls(len(row), kind)) for name, kind in kinds.items()})
+
+    parts = texts.select("doc_id", "row", "text").mapInArrow(
+        look_up, f"row long, gram long, doc_id {id_type}, tokens long, known long, base double, score double")
+    table = model.weights.select("gram", "weight", F.col("base").alias("alone"))
+    own = F.col("tokens").isNotNull()
+    sums = (parts.join(table, "gram", "left").where(own | F.col("weight").isNotNull())
+            .groupBy("row")
+            .agg(F.count("tokens").alias("copies"), F.max("doc_id").alias("doc_id"), F.max("tokens").alias("n_tokens"),
+                 F.sum(F.when(own, F.col("known")).otherwise(F.col("alone").isNotNull().cast("long"))).alias("known"),
+                 F.sum(F.when(own, F.col("base")).otherwise(F.coalesce("alone", F.lit(0.0)))).alias("base"),
+                 F.sum(F.when(own, F.col("score")).otherwise(F.col("weight"))).alias("sum")))
+    known = (F.col("known") / F.col("copies")).cast("long")
+    unknown = (F.col("n_tokens") - known) * F.log10(model.share(F.lit(0)))
     return (sums.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-                    (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-                    F.lit(model.total).cast("long").alias("train_tokens"),
-                    (F.col("base_score") / F.col("copies")).alias("base_score"),
-                    (F.col("score") / F.col("copies")).alias("score")))
+            .select("doc_id", "n_tokens", known.alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+                    (F.col("base") / F.col("copies") + unknown).alias("base_score"),
+                    (F.col("sum") / F.col("copies") + unknown).alias("score")))

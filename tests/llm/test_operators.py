@@ -1,9 +1,12 @@
 """Text and vector operators against brute force, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -186,18 +189,60 @@ def test_sequence_files_hold_every_token(docs, nothing, tmp_path):
         start += len(ids)
 
 
-def test_backoff_probabilities_sum_to_one(docs, nothing):
-    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    model, _ = ngram_scoring.train(texts)
-    unknown = model.root_share(0)
-    for state in range(0, len(model.fail), 37):
-        total = sum(10 ** model.step(state, w)[1] for w in model.ids.values())
-        assert total + unknown * 10 ** model.leave(state) == pytest.approx(1, abs=1e-6)
-    scored = ngram_scoring.score_texts(docs, F.col("doc_id") % 2 == 0)
-    assert scored.count() == docs.count()
+def backoff_model(texts):
+    """``p(word, *context)`` by plain counting, and all words."""
+    counts = Counter()
+    for text in texts:
+        marked = ["", *text, ""]
+        counts.update((w,) for w in marked[1:])
+        counts.update(zip(marked, marked[1:]))
+        counts.update(zip(marked, marked[1:], marked[2:]))
+    words = [g[0] for g in counts if len(g) == 1]
+    after = defaultdict(list)
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            after[gram[:-1]].append(gram[-1])
+    total = sum(counts[w,] for w in words) + 0.1 * (len(words) + 1)
+
+    @cache
+    def failure(context):
+        kept = after[context]
+        return (1 - sum(p(w, *context) for w in kept)) / (1 - sum(p(w, *context[1:]) for w in kept))
+
+    @cache
+    def p(word, *context):
+        if not context:
+            return (counts[word,] + 0.1) / total
+        if counts[*context, word] >= 2:
+            return (counts[*context, word] - 0.75) / counts[context]
+        return failure(context) * p(word, *context[1:])
+
+    return p, words
+
+
+def test_scores_equal_a_backoff_model_that_sums_to_one(docs, nothing):
+    texts = {r.doc_id: [w.decode() for w in ngram_scoring.words_of((r.text or "").encode())] for r in docs.collect()}
+    p, words = backoff_model([t for i, t in texts.items() if i % 2 == 0])
+    for context in [(), ("",), ("", "w7"), *zip(texts[60], texts[60][1:])]:
+        assert sum(p(w, *context) for w in words) + p("never seen", *context) == pytest.approx(1, abs=1e-6)
+    scored = ngram_scoring.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
+    assert len(scored) == len(texts)
+    for r in scored:
+        marked = ["", *texts[r.doc_id], ""]
+        expected = sum(math.log10(p(marked[i], *marked[max(0, i - 2):i])) for i in range(1, len(marked)))
+        assert r.score == pytest.approx(expected, abs=1e-6)
+        assert r.base_score == pytest.approx(sum(math.log10(p(w)) for w in marked[1:]), abs=1e-6)
+        assert r.n_tokens == len(marked) - 1 and r.n_known == sum(w in words for w in marked[1:])
     assert ngram_scoring.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_rare_word_pairs_count_in_a_large_corpus(spark):
+    rows = [(1, "filler " * 700_000), (2, "seldom seen"), (3, "seldom seen"), (4, "seldom seen")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in ngram_scoring.score_texts(table, F.col("doc_id") < 4).collect()}
+    assert found[4].score > found[4].base_score + 5
+
+
 def test_toxic_passages_are_all_maximal_segments():
     weights = toxicity.WordWeights({"bad": 2.0, "vile": 3.0})
     words = ["ok"] * 5 + ["bad", "vile"] + ["ok"] * 200 + ["bad"] + ["ok"] * 3
