@@ -3,8 +3,11 @@
 Vectors are dealt into blocks.  In each block every tree is a sorted array of
 64-bit hash strings, one bit per random hyperplane.  A query descends each tree
 to the longest prefix it shares with any vector and then ascends all trees
-together, one bit at a time, until it has met enough candidates.  Candidates
-are ranked by exact cosine, and each block's best are merged.
+together, one bit at a time, until it has met enough candidates.  How many are
+enough is measured in each block: a sample of its queries is compared with every
+vector, and the number grows until the forest finds ``RECALL`` of their
+neighbours.  Candidates are ranked by exact cosine, and each block's best are
+merged.
 
 Equal vectors enter the forest once, with their smallest ids, so a vector that
 a third of all rows share is one entry.  Each query meets every block, in
@@ -26,7 +29,10 @@ from fleetlake.llm.shared import landed
 
 NEIGHBOURS = 5
 TREES = 12
-#: Candidates that a query meets in a block before it stops ascending.
+#: The least share of a block's nearest vectors to find, measured on so many queries.
+RECALL = 0.95
+SAMPLE = 200
+#: Candidates that a query meets at least in a block before it stops ascending, repeats included.
 CANDIDATES = 4000
 BLOCK_ROWS = 50_000
 QUERY_ROWS = 50_000
@@ -62,8 +68,29 @@ class Forest:
         met = (high - low).sum(axis=1)
         for q in range(len(queries)):
             depth = int(np.flatnonzero(met[:, q] >= enough).max(initial=0))
-            yield np.unique(np.concatenate([order[low[depth, t, q]:high[depth, t, q]]
-                                            for t, (_, order) in enumerate(self.trees)]))
+            found = np.zeros(n, bool)
+            for t, (_, order) in enumerate(self.trees):
+                found[order[low[depth, t, q]:high[depth, t, q]]] = True
+            yield np.flatnonzero(found)
+
+    def enough(self, units: np.ndarray, queries: np.ndarray, k: int) -> int:
+        """How many candidates to meet so that a sample of the queries finds its ``k`` nearest vectors."""
+        sample = queries[np.random.default_rng(2).permutation(len(queries))[:SAMPLE]]
+        k, most = min(k, len(units)), len(units) * len(self.trees)
+        best = np.argpartition(-(sample @ units.T), k - 1, axis=1)[:, :k]
+        enough = CANDIDATES
+        while enough < most:
+            hits = sum(np.isin(b, c).sum() for b, c in zip(best, self.candidates(sample, enough)))
+            if hits >= RECALL * best.size:
+                break
+            enough = enough * 3 // 2
+        return enough
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length one; scaled first, so that no square overflows."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def usable(vector: Column) -> Column:
@@ -108,17 +135,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
             chosen = [i for i, v in enumerate(questions) if len(v) == size]
             if not chosen:
                 continue
-            own = np.array([vectors_[i] for i in members])
-            units = own / np.abs(own).max(axis=1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = unit(np.array([vectors_[i] for i in members]))
+            wanted = unit(np.array([questions[i] for i in chosen]))
             forest = Forest(units)
+            enough = forest.enough(units, wanted, k + 1)
             for start in range(0, len(chosen), 512):
-                some = chosen[start:start + 512]
-                wanted = np.array([questions[i] for i in some])
-                wanted /= np.abs(wanted).max(axis=1, keepdims=True)
-                wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
-                for i, unit, found in zip(some, wanted, forest.candidates(wanted, CANDIDATES)):
-                    scores = units[found] @ unit
+                some = slice(start, start + 512)
+                for i, asked_, found in zip(chosen[some], wanted[some], forest.candidates(wanted[some], enough)):
+                    scores = units[found] @ asked_
                     if len(found) > k + 1:
                         edge = np.partition(scores, -k - 1)[-k - 1]
                         found, scores = found[scores >= edge], scores[scores >= edge]

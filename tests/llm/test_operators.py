@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,17 @@ def test_nearest_equals_brute_force(spark):
         assert got == list(enumerate(best, 1))
 
 
+def test_nearest_are_found_in_a_full_block(spark):
+    units = nearest.unit(np.random.default_rng(4).standard_normal((nearest.BLOCK_ROWS, 64)))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(units)), "embedding": list(units)}))
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(table, F.col("vec_id") % 250 == 0).collect()}
+    asked = np.arange(0, len(units), 250)
+    scores = units[asked] @ units.T
+    scores[np.arange(len(asked)), asked] = -2
+    best = {(int(q), int(i)) for q, row in zip(asked, np.argpartition(-scores, 5, axis=1)[:, :5]) for i in row}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 def test_fingerprints_recover_the_likeness():
     rng = random.Random(1)
     for n in (0, 1, 5, 40, 900):
