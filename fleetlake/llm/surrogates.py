@@ -6,7 +6,9 @@ case for the rest) gets one keyed surrogate everywhere, so mentions written
 differently still agree.  Letters give way to letters of the same script, case
 and kind (vowel or consonant), digits to digits.  A name keeps its title and
 its last letter, which carry its gender; an e-mail address keeps its top-level
-domain, a phone number its country code.  Surrogates that meet another one or a real entity are drawn again.
+domain, a phone number its country code.  Surrogates that meet another one or a
+real entity are drawn again, and after every ``ATTEMPTS`` draws one character longer, so
+that each entity gets one of its own however few its form allows.
 
 Only the distinct entities are compared, with map-side sums, so an entity that
 a third of all rows hold costs one row per task.
@@ -33,7 +35,19 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 #: Letters that stand in for each other: vowels and consonants by script and case.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "0123456789")
+           "àáâãäåèéêëìíîïòóôõöùúûü", "çćčďğłńñňřśşšťźżž", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "ÇĆČĎĞŁŃÑŇŘŚŞŠŤŹŻŽ",
+           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+           "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "0123456789")
+#: Letters of one script where vowels and consonants aren't told apart: what matches, the first one, how many.
+RANGES = ((r"\p{IsHan}", 0x4E00, 5000), (r"\p{IsHangul}", 0xAC00, 5000), (r"\p{IsHiragana}", 0x3042, 67),
+          (r"\p{IsKatakana}", 0x30A2, 67), (r"\p{IsArabic}", 0x0641, 10), (r"\p{IsHebrew}", 0x05D0, 27),
+          (r"\p{IsDevanagari}", 0x0915, 37), (r"\p{IsThai}", 0x0E01, 46))
+#: For all other letters and digits, by what matches.
+OTHERS = ((r"\p{IsCyrillic}&&\p{Lu}", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"), (r"\p{IsCyrillic}", "бвгджзклмнпрстфхцчшщ"),
+          (r"\p{IsGreek}&&\p{Lu}", "ΑΕΗΙΟΥΩ"), (r"\p{IsGreek}", "αεηιουω"),
+          (r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"\p{L}", "bcdfghjklmnpqrstvwxyz"), (r"\p{N}", "0123456789"))
+#: Draws of one length before a surrogate gets longer.
+ATTEMPTS = 8
 _COUNTRY = r"^\+\d+[ .-]?"
 _TITLE = rf"^{TITLES}\.? "
 
@@ -50,24 +64,41 @@ def canonical(kind: Column, entity: Column) -> Column:
             .when(kind == "name", F.regexp_replace(entity, _TITLE, "")).otherwise(F.lower(entity)))
 
 
+def _number(key: str, *parts: Column) -> Column:
+    return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *parts), 256), 1, 12), 16, 10).cast("long")
+
+
 def _scrambled(key: str, kind: Column, text: Column, attempt: Column) -> Column:
-    """``text`` with every letter and digit drawn anew from its own class."""
+    """``text`` with every letter and digit drawn anew from its own class, and longer after many attempts."""
     kept_end = F.when(kind == "email", F.length(F.substring_index(text, ".", -1)) + 1).when(
         kind == "name", 1).otherwise(0)
 
+    def one_of(letters, number):
+        return F.substring(F.lit(letters), (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+
     def drawn(char, i):
-        number = F.pmod(F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), kind, text, attempt, i), 256), 1, 12),
-                               16, 10).cast("long"), F.lit(5040))
+        number = _number(key, kind, text, attempt, i)
         new = char
+        for pattern, letters in reversed(OTHERS):
+            new = F.when(char.rlike(f"[{pattern}]"), one_of(letters, number)).otherwise(new)
+        for pattern, first, size in RANGES:
+            # UTF-16 holds each of these letters in two bytes.
+            code = F.lpad(F.hex(F.pmod(number, F.lit(size)) + first), 4, "0")
+            new = F.when(char.rlike(pattern), F.decode(F.unhex(code), "UTF-16BE")).otherwise(new)
         for letters in CLASSES:
-            new = F.when(F.instr(F.lit(letters), char) > 0,
-                         F.substring(F.lit(letters), (number % len(letters) + 1).cast("int"), F.lit(1))).otherwise(new)
+            new = F.when(F.instr(F.lit(letters), char) > 0, one_of(letters, number)).otherwise(new)
         return F.when(i >= F.length(text) - kept_end, char).otherwise(new)
 
-    letters = F.concat_ws("", F.transform(F.split(text, ""), drawn))
+    chars = F.transform(F.split(text, ""), drawn)
+    more = F.concat_ws("", F.transform(F.sequence(F.lit(0), F.floor(attempt / ATTEMPTS).cast("int")), lambda i: F.when(
+        i == 0, "").when(kind.isin("card", "phone"), one_of("0123456789", _number(key, kind, text, attempt, F.lit("+"), i)))
+        .otherwise(one_of("aeioubcdfghjklmnprstvz", _number(key, kind, text, attempt, F.lit("+"), i)))))
+    # A name grows before its last letter, an address at its start and a number at its end.
+    inner = F.when(kind == "name", F.length(text) - 1).when(kind == "email", 0).otherwise(F.length(text)).cast("int")
+    letters = F.concat(F.concat_ws("", F.slice(chars, F.lit(1), inner)), more,
+                       F.concat_ws("", F.slice(chars, inner + 1, F.length(text))))
     octets = F.concat_ws(".", F.transform(F.split(text, r"\."), lambda _, i: F.pmod(
-        F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), text, attempt, i), 256), 1, 8), 16, 10)
-        .cast("long"), F.lit(254)) + 1))
+        _number(key, text, attempt, i), F.lit(254)) + 1))
     return F.when(kind == "ip", octets).otherwise(letters)
 
 
@@ -82,7 +113,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         real = drawn.select("kind", F.col("canonical").alias("surrogate"), F.lit(True).alias("real"))
         judged = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
         clash = (F.col("owner") != F.col("canonical")) | F.col("real").isNotNull()
-        # A single letter or digit may have no free surrogate; such short entities don't match the patterns.
         if judged.where(clash).isEmpty():
             return drawn.select("kind", "canonical", "surrogate")
         todo = landed(judged.select("kind", "canonical",
@@ -96,7 +126,8 @@ def _in_form_of(kind: Column, entity: Column, surrogate: Column) -> Column:
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     digits = F.aggregate(chars, start, lambda a, c: F.when(c.rlike(r"\d"), F.struct(
         F.concat(a.text, F.substring(surrogate, a.next, F.lit(1))).alias("text"), (a.next + 1).alias("next")))
-        .otherwise(F.struct(F.concat(a.text, c).alias("text"), a.next.alias("next")))).text
+        .otherwise(F.struct(F.concat(a.text, c).alias("text"), a.next.alias("next"))),
+        lambda a: F.concat(a.text, F.substring(surrogate, a.next, F.length(surrogate))))
     return (F.when(kind.isin("card", "phone"), F.concat(country, digits))
             .when(kind == "name", F.concat(F.regexp_extract(entity, _TITLE, 0), surrogate))
             .when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate))

@@ -170,6 +170,21 @@ def test_surrogates_keep_type_form_and_identity(spark):
     assert found[3].text is None and found[4].text == "none" and found[4].n_replaced == 0
 
 
+def test_every_entity_gets_a_surrogate_of_its_own(spark):
+    # These names and addresses are made up.
+    names = ["Öz", "An", "En", "In", "On", "Un", "Çelik", "Ђорђе", "Ώρα"]
+    mails = ["δοκιμή@παράδειγμα.gr", "用户@例子.cn", "é@é.fr", "ひと@れい.jp", "मन@घर.in", "ნინო@სახლი.ge"]
+    table = spark.createDataFrame([("name", n) for n in names] + [("email", m) for m in mails], "kind string, canonical string")
+    found = {r.canonical: r.surrogate for r in surrogates.surrogate_table(table, "key").collect()}
+    assert set(found) == {*names, *mails} and len(set(found.values())) == len(found)
+    assert not set(found.values()) & set(found)
+    for old, new in found.items():
+        assert new[-1] == old[-1]
+    for mail in mails:
+        local, new = mail.split("@")[0], found[mail].split("@")[0]
+        assert new.isalpha() and len(new) >= len(local) and found[mail].endswith(mail[mail.rindex("."):])
+
+
 def test_byte_pairs_equal_the_public_encoder(docs, nothing):
     import tiktoken
 
