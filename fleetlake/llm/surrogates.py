@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates that keep its type and form.
 
 E-mail and IP addresses, phone and card numbers, and names after a title are
-found by patterns.  An entity's canonical form (digits alone for numbers, lower
+found by patterns.  Each part of such a name is also replaced wherever else it
+stands in the same text.  An entity's canonical form (digits alone for numbers, lower
 case for the rest) gets one keyed surrogate everywhere, so mentions written
 differently still agree.  Letters give way to letters of the same script, case
 and kind (vowel or consonant), digits to digits.  A name keeps its title and
@@ -24,15 +25,25 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.shared import landed, text_key
 
-TITLES = r"(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|господин|госпожа)"
+TITLES = (r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Doctor|Doktor|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle"
+          r"|Señor|Señora|Señorita|Sr|Sra|Srta|Signora?|господин|госпожа|доктор|профессор)")
+_TITLED = rf"(?:{TITLES}\.? )+"
+_HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"(?<![\w+.])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
-    "name": rf"(?<!\p{{L}}){TITLES}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    # Eight groups, or fewer around a double colon with a digit somewhere; the end may be written as IPv4.
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[0-9A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{6}}(?=\d+\.)\d{{1,3}}"
+            rf"|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?:(?:\.\d{{1,3}}){{3}})?(?![\p{{L}}\p{{N}}:])",
+    "card": r"(?<!\d)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)",
+    # With a separator before each of the last groups, in pairs, or international in any grouping.
+    "phone": r"(?<![\w+.])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}|0\d(?:[ .-]?\d\d){4}"
+             r"|\+\d(?:[ .()-]{0,2}\d){7,14})(?!\w)",
+    "name": rf"(?<!\p{{L}}){_TITLED}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+#: Also every capitalized word, which may be part of a name found elsewhere in the text.
+ANY_OR_WORD = ANY + r"|(?<!\p{L})\p{Lu}\p{L}+"
 #: Letters that stand in for each other: vowels and consonants by script and case.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "àáâãäåèéêëìíîïòóôõöùúûü", "çćčďğłńñňřśşšťźżž", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "ÇĆČĎĞŁŃÑŇŘŚŞŠŤŹŻŽ",
@@ -48,8 +59,9 @@ OTHERS = ((r"\p{IsCyrillic}&&\p{Lu}", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"
           (r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"\p{L}", "bcdfghjklmnpqrstvwxyz"), (r"\p{N}", "0123456789"))
 #: Draws of one length before a surrogate gets longer.
 ATTEMPTS = 8
-_COUNTRY = r"^\+\d+[ .-]?"
-_TITLE = rf"^{TITLES}\.? "
+#: A country code, or the zero that stands for it within the country.
+_COUNTRY = (r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?(?:\(0\)[ .-]?)?"
+            r"|\(?0(?!0))")
 
 
 def kind_of(entity: Column) -> Column:
@@ -60,8 +72,9 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical(kind: Column, entity: Column) -> Column:
-    return (F.when(kind.isin("card", "phone"), F.regexp_replace(F.regexp_replace(entity, _COUNTRY, ""), r"\D", ""))
-            .when(kind == "name", F.regexp_replace(entity, _TITLE, "")).otherwise(F.lower(entity)))
+    return (F.when(kind == "phone", F.regexp_replace(F.regexp_replace(entity, _COUNTRY, ""), r"\D", ""))
+            .when(kind == "card", F.regexp_replace(entity, r"\D", ""))
+            .when(kind == "name", entity).otherwise(F.lower(entity)))
 
 
 def _number(key: str, *parts: Column) -> Column:
@@ -99,7 +112,9 @@ def _scrambled(key: str, kind: Column, text: Column, attempt: Column) -> Column:
                        F.concat_ws("", F.slice(chars, inner + 1, F.length(text))))
     octets = F.concat_ws(".", F.transform(F.split(text, r"\."), lambda _, i: F.pmod(
         _number(key, text, attempt, i), F.lit(254)) + 1))
-    return F.when(kind == "ip", octets).otherwise(letters)
+    groups = F.regexp_replace(F.substring(F.sha2(F.concat_ws("|", F.lit(key), text, attempt), 256), 1, 32),
+                              "(.{4})(?!$)", "$1:")
+    return F.when(kind == "ip", octets).when(kind == "ipv6", groups).otherwise(letters)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -121,16 +136,15 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 def _in_form_of(kind: Column, entity: Column, surrogate: Column) -> Column:
     """The surrogate written the way this mention was."""
-    country = F.regexp_extract(entity, _COUNTRY, 0)
-    chars = F.split(F.regexp_replace(entity, _COUNTRY, ""), "")
+    country = F.when(kind == "phone", F.regexp_extract(entity, _COUNTRY, 0)).otherwise("")
+    chars = F.split(F.substring(entity, F.length(country) + 1, F.length(entity)), "")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     digits = F.aggregate(chars, start, lambda a, c: F.when(c.rlike(r"\d"), F.struct(
         F.concat(a.text, F.substring(surrogate, a.next, F.lit(1))).alias("text"), (a.next + 1).alias("next")))
         .otherwise(F.struct(F.concat(a.text, c).alias("text"), a.next.alias("next"))),
         lambda a: F.concat(a.text, F.substring(surrogate, a.next, F.length(surrogate))))
     return (F.when(kind.isin("card", "phone"), F.concat(country, digits))
-            .when(kind == "name", F.concat(F.regexp_extract(entity, _TITLE, 0), surrogate))
-            .when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate))
+            .when(kind == "name", surrogate).when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -138,6 +152,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = landed(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(
         F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("at", "entity"))
         .select("doc_id", "text_key", "entity", kind_of(F.col("entity")).alias("kind"))
+        # Each part of a name is an entity, so that it agrees with later mentions of that part alone.
+        .withColumn("entity", F.explode(F.when(F.col("kind") == "name", F.split(F.regexp_replace(
+            "entity", f"^{_TITLED}", ""), " ")).otherwise(F.array("entity"))))
         .withColumn("canonical", canonical(F.col("kind"), F.col("entity"))))
     table = surrogate_table(found.where("kind IS NOT NULL"), key)
     new = _in_form_of(F.col("kind"), F.col("entity"), F.col("surrogate"))
@@ -145,11 +162,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                .agg(F.map_from_entries(F.collect_set(F.struct("entity", new.alias("new")))).alias("names"))).alias("r")
     both = docs.withColumn("_key", text_key(F.col("text"))).alias("l").join(
         per_doc, F.expr("l.doc_id <=> r.doc_id AND l._key = r.text_key"), "left")
-    gaps = F.split(F.col("l.text"), ANY)
-    spans = F.regexp_extract_all("l.text", F.lit(ANY), F.lit(0))
-    text = F.concat_ws("", F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(
-        F.col("r.names")[F.get(spans, i)], F.get(spans, i), F.lit("")))))
-    text = F.when(F.col("r.names").isNull(), F.col("l.text")).otherwise(text)
-    return both.select(*[text.alias(c) if c == "text" else F.col(f"l.`{c}`") for c in docs.columns
-                         if c.lower() != "n_replaced"],
-                       F.when(F.col("r.names").isNull(), 0).otherwise(F.size(spans)).cast("long").alias("n_replaced"))
+    names, gaps = F.col("r.names"), F.split(F.col("l.text"), ANY_OR_WORD)
+    spans = F.regexp_extract_all("l.text", F.lit(ANY_OR_WORD), F.lit(0))
+    # A title isn't in the map and stays, as does a word that is no part of a name.
+    renewed = F.transform(spans, lambda span: F.coalesce(names[span], F.concat_ws(" ", F.transform(
+        F.split(span, " "), lambda word: F.coalesce(names[word], word)))))
+    both = both.withColumn("_new", F.when(names.isNotNull(), F.struct(
+        F.concat_ws("", F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(renewed, i), F.lit(""))))).alias("text"),
+        F.size(F.filter(F.arrays_zip(spans.alias("old"), renewed.alias("new")), lambda x: x.old != x.new)).alias("n"))))
+    return both.select(*[F.coalesce("_new.text", "l.text").alias(c) if c == "text" else F.col(f"l.`{c}`")
+                         for c in docs.columns if c.lower() != "n_replaced"],
+                       F.coalesce("_new.n", F.lit(0)).cast("long").alias("n_replaced"))

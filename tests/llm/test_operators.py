@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -185,6 +186,24 @@ def test_every_entity_gets_a_surrogate_of_its_own(spark):
         assert new.isalpha() and len(new) >= len(local) and found[mail].endswith(mail[mail.rindex("."):])
 
 
+def test_entities_in_other_forms_and_later_mentions(spark):
+    # These people, numbers and addresses are made up.
+    rows = ["Frau Petra Weber called. Weber and Prof. Dr. Weber met Petra; Weberei and Montag stay.",
+            "+14155550123 or +1 (415) 555-0123.", "01 23 45 67 89, +33 1 23 45 67 89, +33123456789", "3782 822463 10005",
+            "From 2001:db8::ff00:42:8329 and 2001:0db8:0:0:0:ff00:42:8329, ::ffff:10.1.2.3.", "std::vector at 12:30:45"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(table, "key").collect()}
+    assert [found[i].n_replaced for i in range(6)] == [4, 2, 3, 1, 3, 0]
+    words = found[0].text.replace(".", "").replace(";", "").split()
+    assert words[0] == "Frau" and words[1] == words[10] != "Petra" and words[2] == words[4] == words[8]
+    assert found[0].text.endswith("; Weberei and Montag stay.") and "Weber " not in found[0].text
+    for i, size in ((1, 10), (2, 9)):
+        numbers = re.findall(r"\+?\d[\d ()-]+\d", found[i].text)
+        assert len({re.sub(r"\D", "", n)[-size:] for n in numbers}) == 1 and not {*numbers} & {*re.findall(r"\+?\d[\d ()-]+\d", rows[i])}
+    assert re.fullmatch(r"\d{4} \d{6} \d{5}", found[3].text) and found[3].text != rows[3]
+    assert "2001:" not in found[4].text and "10.1.2.3" not in found[4].text and found[5].text == rows[5]
+
+
 def test_byte_pairs_equal_the_public_encoder(docs, nothing):
     import tiktoken
 
