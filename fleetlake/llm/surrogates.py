@@ -168,7 +168,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     renewed = F.transform(spans, lambda span: F.coalesce(names[span], F.concat_ws(" ", F.transform(
         F.split(span, " "), lambda word: F.coalesce(names[word], word)))))
     both = both.withColumn("_new", F.when(names.isNotNull(), F.struct(
-        F.concat_ws("", F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(renewed, i), F.lit(""))))).alias("text"),
+        F.concat_ws("", F.zip_with(gaps, renewed, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))).alias("text"),
         F.size(F.filter(F.arrays_zip(spans.alias("old"), renewed.alias("new")), lambda x: x.old != x.new)).alias("n"))))
     return both.select(*[F.coalesce("_new.text", "l.text").alias(c) if c == "text" else F.col(f"l.`{c}`")
                          for c in docs.columns if c.lower() != "n_replaced"],
