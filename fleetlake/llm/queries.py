@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import (byte_pairs, fingerprints, line_dedup, mixing, near_duplicates, nearest,
-                           ngram_scoring, sequence_files, surrogates, toxicity)
-from fleetlake.llm.shared import held_out, stored, table
+from fleetlake.llm import (byte_pairs, exact_duplicates, fingerprints, line_dedup, mixing, near_duplicates,
+                           nearest, ngram_scoring, sequence_files, surrogates, toxicity, vector_codes)
+from fleetlake.llm.shared import held_out, landed, stored, table
 from fleetlake.session import work_path
 
 
@@ -89,3 +90,21 @@ def byte_pair_columns(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and its class of near duplicates."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts and which of them stays."""
+    return exact_duplicates.mark_copies(table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of four bytes, and how far the codes are from the vectors."""
+    rows = vector_codes.whole_numbers(table(spark, folder, "embeddings"))
+    books = vector_codes.learn_codebooks(rows)
+    coded = landed(vector_codes.encode(rows, books))
+    labels = landed(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.alias("l").join(labels.alias("r"), F.expr("l.label <=> r.label"), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
