@@ -31,6 +31,8 @@ ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
 _AT_ONCE = 1024
+#: From this share of entries on, those left are looked at one by one.
+_FEW = 0.1
 
 
 def padded(width: int) -> int:
@@ -55,13 +57,19 @@ def walsh_hadamard(parts: np.ndarray) -> np.ndarray:
 
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each transformed part the nearest transformed entry, the first of equals, and the squared distance."""
-    size = parts.shape[1]
-    done = min(size, 4)
+    size, done = parts.shape[1], 0
     sums = np.zeros((len(parts), len(entries)), np.int64)
-    for at in range(done):
-        sums += (parts[:, at, None] - entries[:, at]) ** 2
-    bound = ((parts - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
-    part, entry = np.nonzero(sums <= bound[:, None])
+    near = np.ones(sums.shape, bool)
+    while done < size and near.mean() > _FEW:
+        for at in range(done, min(done + 4, size)):
+            difference = parts[:, at, None] - entries[:, at]
+            difference *= difference
+            sums += difference
+        done += 4
+        bound = ((parts - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
+        near = sums <= bound[:, None]
+    # Few entries are left: go on with these alone.
+    part, entry = np.nonzero(near)
     sums = sums[part, entry]
     while done < size:
         more = slice(done, done + 4)
