@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # A plain decimal number, optionally signed, optionally in scientific
 # notation: 12, -0.5, .5, 3., 1.2e-3.  NaN, Infinity, hex floats and Java
@@ -66,6 +67,17 @@ def parse_decimal(c, dtype: str = EXACT_DECIMAL) -> Column:
     return F.when(_plain_number(text, text.try_cast("double")), text.try_cast(dtype))
 
 
+def parse_json_object(c, schema: StructType) -> Column:
+    """Text that is exactly one JSON object, as a struct; anything else is NULL.
+
+    Parsed as a list of one, text with a second object or anything else after
+    the first stands out; Spark alone would take the first and forget the rest.
+    """
+    text = _col(c)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    return F.when((F.size(listed) == 1) & F.ltrim(text).startswith("{"), F.get(listed, F.lit(0)))
+
+
 def parse_event_time(c) -> Column:
     """Event-time text ``yyyy-MM-dd HH:mm:ss.SSS`` read as a UTC instant.
 

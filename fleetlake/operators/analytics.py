@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parse import parse_decimal, parse_double
+from fleetlake.functions.exact import exact_mean, exact_means, is_below
+from fleetlake.functions.parse import parse_double
 from fleetlake.functions import sql_text as _q
 from fleetlake.operators.ordered import lag_within
 
@@ -43,14 +44,11 @@ def below_mean_for_turbines(bronze: DataFrame, turbines: list[str] | DataFrame |
                             ) -> DataFrame:
     """Readings of chosen turbines whose energy is below the whole-table mean.
 
-    The mean is an uncorrelated scalar subquery over exact decimals, so the
-    comparison is exact and nothing is collected to the driver.  Turbines
-    may be a list of ids or a one-column DataFrame of ids; by default the two
-    busiest turbines.
+    Mean and comparison are exact.  Turbines may be a list of ids or a
+    one-column DataFrame of ids; by default the two busiest turbines.
     """
-    energy = parse_decimal("energy")
-    mean = bronze.select(F.avg(energy)).scalar()
-    chosen = bronze.where(energy < mean)
+    mean = exact_mean(bronze, "energy")
+    chosen = bronze.where(is_below("energy", mean) if mean is not None else F.lit(False))
     if isinstance(turbines, list):
         chosen = chosen.where(F.col("turbine_id").isin(turbines))
     else:
@@ -81,12 +79,11 @@ def sensor_d_vs_turbine_mean(bronze: DataFrame) -> DataFrame:
 def turbine_mean_energy(bronze: DataFrame, places: int = 6) -> DataFrame:
     """Mean energy per turbine (NULL id included), highest first.
 
-    The mean is taken over exact decimals and rounded half away from zero,
+    The mean is exact at any magnitude and rounded half away from zero,
     so the sixth place is right where a binary mean would round the wrong
     way.
     """
-    avg = F.round(F.avg(parse_decimal("energy")), places).cast("double")
-    return (bronze.groupBy("turbine_id").agg(avg.alias("avg_energy"))
+    return (exact_means(bronze, ["turbine_id"], "energy", places, "avg_energy")
             .orderBy(F.desc_nulls_last("avg_energy")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from fleetlake.functions import sql_text as _q
-from fleetlake.functions.parse import normalize_id, normalize_upper
+from fleetlake.functions.parse import normalize_id, normalize_upper, parse_json_object
 from fleetlake.operators.fleet import turbine_dim
 
 # Numbers are read as text first so that a quoted count ("54") is accepted, and
@@ -35,28 +35,26 @@ def _count(c: Column) -> Column:
 
 
 def parse_part_lines(lines: DataFrame) -> DataFrame:
-    """Parse (value, source_file) lines; adds ``parsed`` (true for a whole JSON object).
+    """Parse (value, source_file) lines; see :func:`part_records`.  Blank lines are dropped."""
+    return part_records(lines.where(F.trim("value") != "")
+                        .withColumn("record", parse_json_object("value", PART_JSON_SCHEMA)))
 
-    Blank lines are dropped.  A line that is cut off, holds anything besides one
-    JSON object, or is none keeps ``parsed`` false so it can be quarantined.
+
+def part_records(lines: DataFrame) -> DataFrame:
+    """Part columns of lines with a ``record``; adds ``parsed`` (true for a whole JSON object).
+
+    A line that is cut off, holds anything besides one JSON object, or is none
+    has no record and keeps ``parsed`` false so it can be quarantined.
     ``sensors`` is NULL when the object holds no list there.
     """
-    # As a list, a line with more than one object or with trailing text stands out.
-    listed = F.concat(F.lit("["), "value", F.lit("]"))
-    rows = (lines.where(F.trim("value") != "")
-            .withColumn("_all", F.from_json(listed, ArrayType(PART_JSON_SCHEMA)))
-            .withColumn("_j", F.get("_all", F.lit(0)))
-            .withColumn("_s", F.get(F.from_json(listed, ArrayType(SENSORS_JSON_SCHEMA)), F.lit(0))))
-    ok = F.coalesce((F.size("_all") == 1) & F.col("_j").isNotNull()
-                    & F.ltrim("value").startswith("{"), F.lit(False))
-    return rows.select(
-        "value", "source_file", ok.alias("parsed"),
-        *[F.col(f"_j.{c}").alias(c) for c in ["part_id", "turbine_id", "name", "type"]],
-        F.col("_s.sensors").alias("sensors"),
-        _count(F.col("_j.stock_qty")).alias("stock_qty"),
-        F.col("_j.supplier").alias("supplier"),
-        _count(F.col("_j.lead_days")).alias("lead_days"),
-        F.col("_j.notes").alias("notes"))
+    return lines.select(
+        "value", "source_file", F.col("record").isNotNull().alias("parsed"),
+        *[F.col(f"record.{c}").alias(c) for c in ["part_id", "turbine_id", "name", "type"]],
+        parse_json_object("value", SENSORS_JSON_SCHEMA).sensors.alias("sensors"),
+        _count(F.col("record.stock_qty")).alias("stock_qty"),
+        F.col("record.supplier").alias("supplier"),
+        _count(F.col("record.lead_days")).alias("lead_days"),
+        F.col("record.notes").alias("notes"))
 
 
 def part_rows(parsed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import analytics, changes, fleet, parts
 from fleetlake.plans.readings import SCHEMA
+from fleetlake.sources.files import read_json_lines
 from fleetlake.sources.tables import (describe_columns, ensure_schema, qualified, read_table,
                                       write_merge_schema, write_replace_schema)
 
@@ -32,10 +33,30 @@ def parsed_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse part lines, quarantine bad ones, write the exploded parts table."""
+    """Land the parts from the lines in the folder's ``part_records`` table."""
+    return _land_parts(spark, parsed_parts(spark, folder))
+
+
+def land_part_files(spark: SparkSession, path: str) -> DataFrame:
+    """Land the parts from a folder of JSON Lines files."""
+    return _land_parts(spark, parts.part_records(read_json_lines(spark, path, parts.PART_JSON_SCHEMA)))
+
+
+def scan_part_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per part record in a folder of JSON Lines files; bad lines go to quarantine."""
+    parsed = parts.part_records(read_json_lines(spark, path, parts.PART_JSON_SCHEMA))
+    _quarantine_parts(spark, parsed)
+    return parsed.where("parsed").select(*parts.PART_COLUMNS)
+
+
+def _quarantine_parts(spark: SparkSession, parsed: DataFrame) -> None:
     ensure_schema(spark, SCHEMA)
-    parsed = parsed_parts(spark, folder)
     write_replace_schema(parts.part_quarantine(parsed), qualified(SCHEMA, "parts_quarantine"))
+
+
+def _land_parts(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """Quarantine bad lines and write the exploded parts table."""
+    _quarantine_parts(spark, parsed)
     target = qualified(SCHEMA, "parts")
     write_merge_schema(parts.part_rows(parsed), target)
     return spark.table(target)

@@ -9,6 +9,8 @@ import zipfile
 
 import pytest
 
+from fleetlake.operators import parts
+from fleetlake.plans import landing
 from fleetlake.sources import files, tables
 from fleetlake.sources.urls import fetch_csv_urls
 from fleetlake.sources.workbooks import read_xlsx_sheet, scan_workbooks
@@ -128,3 +130,43 @@ def test_catalog_listings(spark):
         spark, [("s", "raw", area), ("s", "empty", empty),
                 ("s", "gone", os.path.join(empty, "missing"))]).collect()}
     assert got == {"raw": (2, 6), "empty": (0, 0), "gone": (0, 0)}
+
+
+def test_json_lines_files_with_bad_lines(spark, tmp_path):
+    """Made up: good lines, and lines that are cut off, hold two objects or trailing text, or are no object."""
+    good = ['{"part_id":"p1","sensors":["a",null],"stock_qty":"54"}', ' {"part_id":"p2","sensors":[],"lead_days":3} ',
+            '{"part_id":"p3","sensors":"[\\"a\\"]"}']
+    bad = ['{"part_id":"p4","sensors":["a"],', '{"part_id":"p5"} {"part_id":"p6"}', '{"part_id":"p7"} x',
+           '[{"part_id":"p8"}]', '"text"']
+    (tmp_path / "a.json").write_text("\n".join([good[0], "", bad[0], bad[1], "   ", good[1]]))
+    (tmp_path / "deeper").mkdir()
+    (tmp_path / "deeper" / "b.json").write_text("\n".join([bad[2], good[2], good[2], bad[3], bad[4]]))
+    rows = landing.scan_part_files(spark, str(tmp_path)).collect()
+    assert sorted((r.part_id, r.sensors, r.stock_qty, r.lead_days) for r in rows) == [
+        ("p1", ["a", None], 54, None), ("p2", [], None, 3), ("p3", None, None, None), ("p3", None, None, None)]
+    aside = {(r.value, r.source_file.rsplit("/", 1)[1]) for r in spark.table("fleet.parts_quarantine").collect()}
+    assert aside == {(b, "a.json" if i < 2 else "b.json") for i, b in enumerate(bad)}
+    landed = landing.land_part_files(spark, str(tmp_path)).select("part_id", "sensors")
+    assert sorted(map(tuple, landed.collect()), key=str) == [("p1", "a"), ("p1", None)]
+
+
+def test_json_lines_partitioned_by_source_file(spark, tmp_path):
+    lines = spark.createDataFrame([('{"part_id":"p1"', "x.json"), ('{"part_id":"p2"}', "y.json")], "value string, source_file string")
+    lines.write.partitionBy("source_file").text(str(tmp_path / "lines"))
+    found = files.read_json_lines(spark, str(tmp_path / "lines"), parts.PART_JSON_SCHEMA).collect()
+    assert sorted((r.source_file, r.record and r.record.part_id) for r in found) == [("x.json", None), ("y.json", "p2")]
+
+
+def test_table_from_typed_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,energy,at\n1,0.5,2025-03-01 00:00:00\n2,,2025-03-02 00:00:00\n")
+    tables.ensure_schema(spark, "fleet")
+    table = files.table_from_files(spark, str(tmp_path), "csv", "fleet.typed_files")
+    assert dict(table.dtypes) == {"id": "int", "energy": "double", "at": "timestamp"}
+    assert sorted((r.id, r.energy) for r in table.collect()) == [(1, 0.5), (2, None)]
+
+
+def test_xml_files(spark, tmp_path):
+    (tmp_path / "a.xml").write_text("<parts><part><part_id>p1</part_id><stock_qty>4</stock_qty></part>"
+                                    "<part><part_id> P2 &amp;</part_id></part></parts>")
+    found = files.read_xml(spark, str(tmp_path), "part", "part_id STRING, stock_qty BIGINT")
+    assert sorted((r.part_id.strip(), r.stock_qty) for r in found.collect()) == [("P2 &", None), ("p1", 4)]
