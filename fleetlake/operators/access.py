@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import sql_text as _q
 from fleetlake.functions.parse import normalize_upper
-from fleetlake.operators.graph import transitive_closure
+from fleetlake.operators.graph import bfs, transitive_closure
 
 GRANT_COLUMNS = ["principal", "privilege", "object_type", "object_name"]
 ALL = "ALL PRIVILEGES"
@@ -136,34 +136,37 @@ def effective_table_access(grants: DataFrame, members: DataFrame, objects: DataF
                            F.lower("object_name").alias("object_name"))
     rights = g.select("principal", "privilege", "object_name").unionByName(owned).distinct()
     held = (user_principals(members).join(rights, "principal")
-            .select("user_name", "privilege", "object_name").distinct())
-
+            .select("user_name", "privilege", "object_name", catalog_of("object_name").alias("catalog")).distinct())
+    # USAGE on a catalog covers its schemas.  Only who has it keeps its SELECT rights, so every row
+    # of the join with the tables below them is a row of the result.
+    opened = (held.where(F.col("privilege").isin("USAGE", ALL) & (F.col("object_name") == F.col("catalog")))
+              .select("user_name", "catalog"))
+    readable = (held.where(F.col("privilege").isin("SELECT", ALL))
+                .join(opened, ["user_name", "catalog"], "left_semi").select("user_name", "object_name"))
     tables = (objects.where(normalize_upper("object_type") == "TABLE")
               .select(F.lower("object_name").alias("table_name")).distinct())
-    ancestors = tables.select("table_name", F.inline(F.array(
-        F.struct(F.lit(0).alias("level"), F.col("table_name").alias("object_name")),
-        F.struct(F.lit(1).alias("level"), schema_of("table_name").alias("object_name")),
-        F.struct(F.lit(2).alias("level"), catalog_of("table_name").alias("object_name")))))
-    usage = F.col("privilege").isin("USAGE", ALL)
-    flags = (ancestors.join(held, "object_name")
-             .groupBy("user_name", "table_name")
-             .agg(F.bool_or(F.col("privilege").isin("SELECT", ALL)).alias("sel"),
-                  F.bool_or(usage & (F.col("level") >= 1)).alias("schema_usage"),
-                  F.bool_or(usage & (F.col("level") == 2)).alias("catalog_usage")))
-    return (flags.where(F.col("sel") & F.col("schema_usage") & F.col("catalog_usage"))
-            .select("user_name", "table_name"))
+    ancestors = tables.select("table_name", F.explode(F.array_distinct(F.array(
+        "table_name", schema_of("table_name"), catalog_of("table_name")))).alias("object_name"))
+    return ancestors.join(readable, "object_name").select("user_name", "table_name").distinct()
 
 
 def principals_of(members: DataFrame, user: str | DataFrame) -> DataFrame:
-    """The principals (user and groups) of one user, given by name or as a row."""
-    if isinstance(user, str):
-        chosen = F.lit(user.strip().lower())
-        return user_principals(members).where(F.col("user_name") == chosen).select(
-            "principal").unionByName(
-            members.sparkSession.range(1).select(chosen.alias("principal"))).distinct()
-    return (user_principals(members).join(user.select("user_name"), "user_name", "left_semi")
-            .select("principal").unionByName(user.select(F.col("user_name").alias("principal")))
-            .distinct())
+    """The principals (user and groups) of one user, given by name or as a row.
+
+    The search climbs from this user alone.
+    """
+    start = (user.select(F.col("user_name").alias("principal")) if isinstance(user, DataFrame)
+             else members.sparkSession.range(1).select(F.lit(user.strip().lower()).alias("principal")))
+    edges = membership_edges(members).toDF("src_principal", "dst_principal")
+    return start.unionByName(bfs(edges, start, ["principal"]).select("principal")).distinct()
+
+
+def users_under(members: DataFrame, principals: DataFrame) -> DataFrame:
+    """``user_name`` of the users that are among the ``principals`` or in one of these groups."""
+    edges = membership_edges(members).toDF("dst_principal", "src_principal")
+    reached = principals.unionByName(bfs(edges, principals, ["principal"]).select("principal")).distinct()
+    users = members.where(normalize_upper("member_type") == "USER").select(norm_principal("member").alias("user_name"))
+    return users.distinct().join(reached.toDF("user_name"), "user_name", "left_semi")
 
 
 def rows_for_principal(turbines: DataFrame, rules: DataFrame, members: DataFrame,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.graph import bfs, transitive_closure
+from fleetlake.operators.graph import bfs, shortest_loops
 
 
 def table_edges(edges: DataFrame) -> DataFrame:
@@ -51,10 +51,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     """Tables on a loop, with the length of the shortest loop through each."""
     e = table_edges(edges).select(F.col("src_table_name").alias("src"),
                                   F.col("dst_table_name").alias("dst"))
-    closure = transitive_closure(e)
-    return (closure.where(F.col("src") == F.col("dst"))
-            .select(F.col("src").alias("table_name"),
-                    F.col("distance").alias("shortest_loop")))
+    return shortest_loops(e).select(F.col("node").alias("table_name"), F.col("distance").alias("shortest_loop"))
 
 
 # Reference SQL (DuckDB dialect) for the default starts, as the tests use it.

@@ -54,8 +54,7 @@ def default_rule_user(members: DataFrame, rules: DataFrame, rule_type: str) -> D
     """The first user (by name) that some rule of ``rule_type`` applies to."""
     applying = (rules.where(F.upper(F.trim("rule_type")) == rule_type)
                 .select(access.norm_principal("principal").alias("principal")))
-    return (access.user_principals(members).join(applying, "principal", "left_semi")
-            .select("user_name").distinct().orderBy("user_name").limit(1))
+    return access.users_under(members, applying).orderBy("user_name").limit(1)
 
 
 def turbine_rows_for_principal(spark: SparkSession, folder: str, user: str | None = None

@@ -122,3 +122,21 @@ def test_apply_changes_latest_wins_and_is_idempotent(spark):
     diff = {r["turbine_id"]: r["change_type"]
             for r in changes.snapshot_diff(base, first.drop("last_seq")).collect()}
     assert diff == {"a": "updated", "b": "deleted", "c": "inserted"}
+
+
+def test_rights_on_a_catalog_or_schema_reach_their_tables(spark, data):
+    objects, members, _ = data
+    grants = spark.createDataFrame(
+        [("readers", "SELECT", "CATALOG", "cat-a"), ("ann@x", "USAGE", "CATALOG", "CAT-A"), ("carl@x", "SELECT", "CATALOG", "cat-a"),
+         ("carl@x", "USAGE", "SCHEMA", "cat-a.s1"), ("bob@x", "ALL PRIVILEGES", "CATALOG", "cat-a")],
+        "principal STRING, privilege STRING, object_type STRING, object_name STRING")
+    got = access.effective_table_access(grants, members, objects).collect()
+    assert sorted(map(tuple, got)) == [(u, t) for u in ("ann@x", "bob@x") for t in ("cat-a.s1.t1", "cat-a.s1.t2")]
+
+
+def test_users_under_groups_and_principals_of_users(spark, data):
+    _, members, _ = data
+    start = spark.createDataFrame([("all staff",), ("carl@x",), ("unknown",)], "principal STRING")
+    assert sorted(r[0] for r in access.users_under(members, start).collect()) == ["ann@x", "carl@x"]
+    assert {r[0] for r in access.principals_of(members, " ANN@x").collect()} == {"ann@x", "readers", "all staff"}
+    assert [r[0] for r in access.principals_of(members, "nobody else").collect()] == ["nobody else"]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import statistics
 
-from fleetlake.operators.graph import transitive_closure
+import pytest
+
+from fleetlake.operators.graph import shortest_loops, strong_components, transitive_closure
 from fleetlake.operators import lineage
 from fleetlake.operators.quantiles import exact_median
 
@@ -54,3 +56,31 @@ def test_lineage_searches(spark):
     assert cols == {("mid", "c1"): 1, ("other", "k"): 1, ("src", "c0"): 2}
     loops = {r["table_name"]: r["shortest_loop"] for r in lineage.cycles(e).collect()}
     assert loops == {"mid": 2, "out": 2}
+
+
+def plain_distances(pairs):
+    """The fewest steps between all nodes, one start at a time."""
+    following = {}
+    for a, b in pairs:
+        following.setdefault(a, set()).add(b)
+    found = {}
+    for start in following:
+        near, step = {start}, 0
+        while near:
+            step += 1
+            near = {b for a in near for b in following.get(a, ()) if (start, b) not in found}
+            found |= {(start, b): step for b in near}
+    return found
+
+
+@pytest.mark.parametrize("nodes,count", [(12, 12), (25, 30), (30, 60), (5, 0)])
+def test_components_and_loops_of_random_graphs(spark, nodes, count):
+    rng = random.Random(count)
+    pairs = [(f"n{rng.randrange(nodes)}", f"n{rng.randrange(nodes)}") for _ in range(count)]
+    pairs += [("self", "self"), ("n1", "x1"), ("x1", "x2"), ("x2", "x3"), ("x3", "x1")] if count else []
+    far = plain_distances(pairs)
+    want = {a: min(b for b in {a, *(y for x, y in far if x == a)} if (b, a) in far and (a, b) in far)
+            for a, b in far if a == b}
+    graph = edges(spark, pairs)
+    assert {r["node"]: r["component"] for r in strong_components(graph).collect()} == want
+    assert {r["node"]: r["distance"] for r in shortest_loops(graph).collect()} == {a: far[a, a] for a in want}
