@@ -17,7 +17,9 @@ Everything is a single scan plus one hash exchange on the reading key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.parse import (normalize_id, parse_double,
@@ -121,49 +123,27 @@ def quality_rules() -> dict[str, Column]:
     }
 
 
-def quality_report(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Passed and failed row counts per rule, from one pass over the input."""
-    rules = rules or quality_rules()
-    flags = raw.select(*[expr.alias(name) for name, expr in rules.items()])
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(name)).alias(name) for name in rules]
-    counts = flags.agg(*aggs)
-    stack = ", ".join(f"'{name}', `{name}`" for name in rules)
-    return (counts.selectExpr("_rows", f"stack({len(rules)}, {stack}) AS (rule, passed)")
-            .select("rule", F.col("passed").cast("bigint").alias("passed"),
-                    (F.col("_rows") - F.col("passed")).cast("bigint").alias("failed")))
-
+def rejected_rows(raw: DataFrame, seen: Observation, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Every raw row failing at least one rule, with the names it fails.
 
-def rejected_rows(raw: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
-    """Every raw row failing at least one rule, with the names it fails."""
-    rules = rules or quality_rules()
-    all_pass = F.lit(True)
-    for expr in rules.values():
-        all_pass = all_pass & expr
-    # concat_ws skips the NULLs of passing rules; rule names hold no comma.
-    failed = F.split(F.concat_ws(",", *[F.when(~expr, F.lit(name))
-                                        for name, expr in rules.items()]), ",")
-    # The cheap test runs on every row; the list of names only on the few that fail.
-    return raw.where(~all_pass).withColumn("failed_rules", failed)
-
-
-def quality_report_from_rejected(raw: DataFrame, rejected: DataFrame,
-                                 rules: dict[str, Column] | None = None) -> DataFrame:
-    """The per-rule report from already-written rejected rows.
-
-    Failures are counted on the rejected rows (a small share of the feed)
-    and the row count of the feed needs no column at all, so the rules are
-    evaluated over the feed only once, when the rejects are written.
+    ``seen`` counts rows and passes while the result is written, so the rules run
+    once over one scan of the feed.  It stands between rules and filter, which
+    also keeps the optimizer from copying the rules into the filter.
     """
-    names = list(rules or quality_rules())
-    failed = (rejected.select(F.explode("failed_rules").alias("rule"))
-              .groupBy("rule").agg(F.count(F.lit(1)).alias("failed")))
-    total = raw.select(F.count(F.lit(1))).scalar()
-    listed = rejected.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
-                                                   "rule STRING, _pos INT")
-    return (listed.join(failed, "rule", "left").orderBy("_pos")
-            .select("rule", (total - F.coalesce("failed", F.lit(0))).cast("bigint").alias("passed"),
-                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
+    rules = rules or quality_rules()
+    flags = [F.col(f"_passes.`{name}`") for name in rules]
+    flagged = raw.withColumn("_passes", F.struct(*[expr.alias(name) for name, expr in rules.items()])).observe(
+        seen, F.count(F.lit(1)).alias("rows"), *[F.count_if(f).alias(name) for name, f in zip(rules, flags)])
+    failed = F.array_compact(F.array(*[F.when(~f, F.lit(name)) for name, f in zip(rules, flags)]))
+    return (flagged.where(~functools.reduce(Column.__and__, flags))
+            .withColumn("failed_rules", failed).drop("_passes"))
+
+
+def quality_report(spark: SparkSession, seen: Observation, rules: dict[str, Column] | None = None) -> DataFrame:
+    """Passed and failed row counts per rule, as ``seen`` counted them."""
+    counts = seen.get
+    return spark.createDataFrame([(name, counts[name], counts["rows"] - counts[name]) for name in rules or quality_rules()],
+                                 "rule STRING, passed BIGINT, failed BIGINT")
 
 
 # --------------------------------------------------------------------------

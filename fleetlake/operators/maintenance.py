@@ -32,17 +32,14 @@ def failure_training_set(clean: DataFrame, intervals: DataFrame, turbines: DataF
                   F.max("sensor_e").alias("sensor_e_max"),
                   F.stddev_samp("sensor_d").alias("sensor_d_std")))
     dim = turbine_dim(turbines).select("turbine_id", "model", "rated_kw")
-    starts = daily.select("turbine_id", "day", date_start("day").alias("day_start"))
-    at_start = status_at(starts, intervals, point_ts="day_start").select(
-        "turbine_id", "day", F.col("status").alias("status_at_start"))
+    daily = status_at(daily.withColumn("day_start", date_start("day")), intervals, point_ts="day_start")
     faults_next = (intervals.where(F.col("status") == "faulty")
                    .select("turbine_id", F.date_sub(utc_date("valid_from"), 1).alias("day"))
                    .distinct().withColumn("fails_next_day", F.lit(1)))
     return (daily.join(dim, "turbine_id", "left")
-            .join(at_start, ["turbine_id", "day"], "left")
             .join(faults_next, ["turbine_id", "day"], "left")
             .select("turbine_id", "day", "readings", "energy_avg", "sensor_e_avg",
-                    "sensor_e_max", "sensor_d_std", "model", "rated_kw", "status_at_start",
+                    "sensor_e_max", "sensor_d_std", "model", "rated_kw", F.col("status").alias("status_at_start"),
                     F.coalesce("fails_next_day", F.lit(0)).cast("int").alias("fails_next_day")))
 
 

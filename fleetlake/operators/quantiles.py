@@ -7,18 +7,19 @@ steps:
 
 1. per group, the count ``n`` and an approximate bracket ``[lo, hi]``
    around the middle ranks from a bounded ``percentile_approx`` sketch;
-2. per group, how many values fall below ``lo`` and the values inside the
-   bracket (a small slice of the group), ranked by a window;
+2. per distinct value, how often it occurs, so a value that fills most of a
+   group is one row; per group, how many values fall below ``lo``, and running
+   totals of the values inside the bracket (a small slice of the group);
 3. the values at the middle ranks, averaged for an even count.
 
 A group whose bracket misses a middle rank (the sketch's error bound makes
-this unlikely) is recomputed exactly by ranking all its values, so the
-result is exact in every case.
+this unlikely) is recomputed exactly from the running totals of all its values,
+so the result is exact in every case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,22 +35,18 @@ def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median
              .select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                      F.floor((F.col("_n") + 1) / 2).alias("_k1"),
                      F.ceil((F.col("_n") + 1) / 2).alias("_k2")))
-    tagged = data.join(stats, keys)
-    below = (tagged.groupBy(*keys)
-             .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                  F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto")))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = (inside.join(below, keys)
-              .withColumn("_r", F.row_number().over(w) + F.col("_below")))
-    ok = (F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2"))
-    picked = (ranked.where(ok & F.col("_r").between(F.col("_k1"), F.col("_k2")))
-              .groupBy(*keys).agg(F.avg("_v").alias(name)))
-
-    failed = below.join(stats, keys).where(~((F.col("_below") < F.col("_k1"))
-                                            & (F.col("_upto") >= F.col("_k2")))).select(*keys)
-    full = data.join(failed, keys, "left_semi").join(stats.select(*keys, "_k1", "_k2"), keys)
-    redo = (full.withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r").between(F.col("_k1"), F.col("_k2")))
-            .groupBy(*keys).agg(F.avg("_v").alias(name)))
-    return picked.unionByName(redo)
+    counts = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).join(stats, keys)
+    below = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("_v") <= F.col("_hi"), F.col("_c")).otherwise(0)).alias("_upto"))
+    tagged = counts.join(below, keys)
+    hit = (F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2"))
+    inside = tagged.where(hit & F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    missed = tagged.where(~hit).withColumn("_below", F.lit(0).cast("long"))
+    last = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v")) + F.col("_below")
+    ranked = inside.unionByName(missed).withColumn("_last", last)
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.col(rank).between(F.col("_last") - F.col("_c") + 1, F.col("_last")), F.col("_v")))
+
+    return ranked.groupBy(*keys).agg(((at("_k1") + at("_k2")) / 2).alias(name))

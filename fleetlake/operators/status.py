@@ -46,56 +46,51 @@ def _days(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / MICROS_PER_DAY)
 
 
-def status_segments(intervals: DataFrame, key: str = "turbine_id") -> DataFrame:
-    """The status timeline as disjoint segments ``[seg_start, seg_end)`` per key.
-
-    Labels may overlap; at any instant the containing interval with the
-    latest ``valid_from`` wins.  Between two consecutive interval bounds the
-    set of containing intervals cannot change, so each such elementary
-    segment gets one winner.  This works on the (small) interval table only:
-    per key, its bounds and its intervals.  The last segment of a key may be
-    open (``seg_end`` NULL).
+def status_segments(intervals: DataFrame, key: str = "turbine_id") -> tuple[DataFrame, DataFrame]:
+    """The status timeline as disjoint segments ``[_start, _end)`` with ``_day``, and the open ends.
+
+    Labels may overlap; at any instant the containing interval with the latest
+    ``valid_from`` wins, and between two consecutive bounds that can't change.
+    Each day is swept on its own: its bounds meet only the intervals that touch
+    the day, however long a turbine's history is.  From a turbine's last bound on
+    the latest open interval holds, in a row of the second result.
     """
     iv = intervals.where(F.col(key).isNotNull()).select(key, "valid_from", "valid_to", "status")
-    bounds = (iv.select(key, F.col("valid_from").alias("seg_start"))
-              .unionByName(iv.where(F.col("valid_to").isNotNull())
-                           .select(key, F.col("valid_to").alias("seg_start")))
-              .distinct())
-    segs = bounds.withColumn("seg_end", F.lead("seg_start").over(
-        Window.partitionBy(key).orderBy("seg_start")))
-    covering = ((F.col("valid_from") <= F.col("seg_start"))
-                & (F.col("valid_to").isNull() | (F.col("seg_start") < F.col("valid_to"))))
-    return (segs.join(iv, key).where(covering)
-            .groupBy(key, "seg_start", "seg_end")
-            .agg(F.max_by("status", "valid_from").alias("status")))
+    last = iv.groupBy(key).agg(F.max(F.greatest("valid_from", "valid_to")).alias("_last"))
+    touched = iv.join(last, key).withColumn("_day", F.explode(F.sequence(
+        _days(F.col("valid_from")), _days(F.greatest(F.col("valid_from"), F.coalesce("valid_to", "_last"))))))
+    midnight = F.timestamp_micros(F.col("_day") * MICROS_PER_DAY)
+    bounds = (touched.select(key, "_day", "_last", F.explode(F.array(midnight, "valid_from", "valid_to")).alias("_start"))
+              .where((_days(F.col("_start")) == F.col("_day")) & (F.col("_start") < F.col("_last"))).distinct())
+    next_start = F.lead("_start").over(Window.partitionBy(key, "_day").orderBy("_start"))
+    next_day = F.timestamp_micros((F.col("_day") + 1) * MICROS_PER_DAY)
+    segments = bounds.select(key, "_day", "_start", F.coalesce(next_start, F.least(next_day, F.col("_last"))).alias("_end"))
+    covering = ((F.col("valid_from") <= F.col("_start"))
+                & (F.col("valid_to").isNull() | (F.col("_start") < F.col("valid_to"))))
+    closed = (segments.join(touched.drop("_last"), [key, "_day"]).where(covering)
+              .groupBy(key, "_day", "_start", "_end").agg(F.max_by("status", "valid_from").alias("_status")))
+    opened = (iv.where(F.col("valid_to").isNull()).groupBy(key)
+              .agg(F.max_by("status", "valid_from").alias("_open_status")).join(last, key))
+    return closed, opened
 
 
 def status_at(points: DataFrame, intervals: DataFrame, point_ts: str = "ts",
               key: str = "turbine_id") -> DataFrame:
     """Each point with the status of the interval containing it (latest start wins).
 
-    The intervals are first turned into disjoint segments, so a point meets
-    at most one segment and no regrouping of the points is needed.  Closed
-    segments are copied into the days they cover and joined on (key, day);
-    the one open segment a key may have is joined on the key alone.  Both are
-    left joins that keep every point exactly once.
+    The intervals are first turned into disjoint segments within days, so a point
+    meets at most one segment and no regrouping of the points is needed.  The open
+    end a key may have is joined on the key alone.  Both are left joins that keep
+    every point exactly once.
     """
-    segs = status_segments(intervals, key)
-    closed = (segs.where(F.col("seg_end").isNotNull())
-              .select(F.col(key).alias("_ck"), F.col("seg_start").alias("_cs"),
-                      F.col("seg_end").alias("_ce"), F.col("status").alias("_cstatus"),
-                      F.explode(F.sequence(_days(F.col("seg_start")),
-                                           _days(F.col("seg_end")))).alias("_cday")))
-    opened = segs.where(F.col("seg_end").isNull()).select(
-        F.col(key).alias("_ok"), F.col("seg_start").alias("_os"),
-        F.col("status").alias("_ostatus"))
-    p = points.withColumn("_day", _days(F.col(point_ts)))
-    in_closed = ((F.col(key) == F.col("_ck")) & (F.col("_day") == F.col("_cday"))
-                 & (F.col("_cs") <= F.col(point_ts)) & (F.col(point_ts) < F.col("_ce")))
-    in_open = (F.col(key) == F.col("_ok")) & (F.col("_os") <= F.col(point_ts))
+    closed, opened = status_segments(intervals, key)
+    closed, opened = closed.withColumnRenamed(key, "_ck"), opened.withColumnRenamed(key, "_ok")
+    p = points.withColumn("_at", _days(F.col(point_ts)))
+    in_closed = ((F.col(key) == F.col("_ck")) & (F.col("_at") == F.col("_day"))
+                 & (F.col("_start") <= F.col(point_ts)) & (F.col(point_ts) < F.col("_end")))
+    in_open = (F.col(key) == F.col("_ok")) & (F.col("_last") <= F.col(point_ts))
     return (p.join(closed, in_closed, "left").join(opened, in_open, "left")
-            .select(*points.columns,
-                    F.coalesce(F.col("_cstatus"), F.col("_ostatus")).alias("status")))
+            .select(*points.columns, F.coalesce("_status", "_open_status").alias("status")))
 
 
 def readings_with_status(clean: DataFrame, intervals: DataFrame) -> DataFrame:

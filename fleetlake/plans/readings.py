@@ -8,7 +8,7 @@ reread, so the result is landed before anyone reuses it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fleetlake.operators import analytics, cleaning
 from fleetlake.sources.tables import ensure_schema, qualified, read_table, write_replace_schema
@@ -36,16 +36,11 @@ def silver_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass/fail counts per rule; rows failing any rule are written aside.
-
-    The rejected rows are written first and the report is counted from them,
-    so the rules run over the feed once.
-    """
+    """Pass/fail counts per rule; rows failing any rule are written aside while they are counted."""
     ensure_schema(spark, SCHEMA)
-    raw = raw_readings(spark, folder)
-    name = qualified(SCHEMA, "readings_rejected")
-    write_replace_schema(cleaning.rejected_rows(raw), name)
-    return cleaning.quality_report_from_rejected(raw, spark.table(name))
+    seen = Observation()
+    write_replace_schema(cleaning.rejected_rows(raw_readings(spark, folder), seen), qualified(SCHEMA, "readings_rejected"))
+    return cleaning.quality_report(spark, seen)
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import rows_of_spark
 from fleetlake.functions.time import utc_floor
 from fleetlake.operators.ordered import lag_within, running_count, trailing_range
+from fleetlake.operators.status import status_at
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,26 @@ def test_trailing_range_matches_plain_window(events):
     want = events.withColumn("n", F.count(F.lit(1)).over(w)).withColumn("m", F.avg("v").over(w))
     rounded = [F.round(c, 9).alias(c) if c == "m" else F.col(c) for c in got.columns]
     assert rows_of_spark(got.select(*rounded)) == rows_of_spark(want.select(*rounded))
+
+
+def test_status_at_with_overlapping_labels(spark):
+    rng = random.Random(8)
+    start = dt.datetime(2025, 3, 1)
+
+    def moment():
+        # Some on midnight, some equal.
+        return start + dt.timedelta(hours=rng.choice([24 * rng.randrange(12), rng.randrange(300)]))
+
+    labels = {}
+    for i in range(60):
+        at = moment()
+        end = None if i % 15 == 0 else at + dt.timedelta(hours=rng.choice([0, 1, 5, 24, 90]))
+        labels[f"t{i % 3}", at] = (f"t{i % 3}", at, end, f"s{i}")
+    points = [(f"t{i % 4}", moment(), i) for i in range(400)]
+    got = status_at(spark.createDataFrame(points, "turbine_id STRING, ts TIMESTAMP, n INT"),
+                    spark.createDataFrame(list(labels.values()), "turbine_id STRING, valid_from TIMESTAMP, "
+                                          "valid_to TIMESTAMP, status STRING"))
+    want = {n: max(((a, s) for u, a, b, s in labels.values() if u == t and a <= ts and (b is None or ts < b)),
+                   default=(None, None))[1] for t, ts, n in points}
+    assert {r["n"]: r["status"] for r in got.collect()} == want
+    assert got.count() == len(points)
