@@ -138,26 +138,29 @@ def turbine_reliability(intervals: DataFrame, start: str = WINDOW_START,
 
 def fault_precursor_stats(intervals: DataFrame, clean: DataFrame, lookback_h: int = 24
                           ) -> DataFrame:
-    """Per fault: readings and mean sensor E in the hours before it, and the baseline."""
+    """Per fault: readings and mean sensor E in the hours before it, and the baseline.
+
+    The readings are read once.  Each counts for its turbine's baseline (a NULL
+    fault) and for the faults it precedes, which its day lists.
+    """
     faults = (intervals.where(F.col("status") == "faulty")
               .select("turbine_id", F.col("valid_from").alias("fault_start")).distinct())
     lookback_us = lookback_h * 3_600 * 1_000_000
-    fault_days = faults.withColumn("_day", F.explode(F.sequence(
-        F.floor((F.unix_micros("fault_start") - lookback_us) / MICROS_PER_DAY),
-        _days(F.col("fault_start")))))
-    readings = clean.select("turbine_id", "ts", "sensor_e").withColumn("_day", _days(F.col("ts")))
-    window = ((F.unix_micros("ts") >= F.unix_micros("fault_start") - lookback_us)
-              & (F.col("ts") < F.col("fault_start")))
-    pre = (fault_days.join(readings, ["turbine_id", "_day"]).where(window)
-           .groupBy("turbine_id", "fault_start")
-           .agg(F.count(F.lit(1)).alias("pre_readings"),
-                F.avg("sensor_e").alias("pre_sensor_e_avg")))
-    baseline = clean.groupBy("turbine_id").agg(F.avg("sensor_e").alias("baseline_sensor_e_avg"))
-    return (faults.join(pre, ["turbine_id", "fault_start"], "left")
-            .join(baseline, "turbine_id", "left")
-            .select("turbine_id", "fault_start",
-                    F.coalesce("pre_readings", F.lit(0)).cast("bigint").alias("pre_readings"),
-                    "pre_sensor_e_avg", "baseline_sensor_e_avg"))
+    by_day = (faults.withColumn("_day", F.explode(F.sequence(
+                  F.floor((F.unix_micros("fault_start") - lookback_us) / MICROS_PER_DAY), _days(F.col("fault_start")))))
+              .groupBy("turbine_id", "_day").agg(F.collect_list("fault_start").alias("_faults")))
+    preceded = F.filter("_faults", lambda f: (F.unix_micros("ts") >= F.unix_micros(f) - lookback_us) & (F.col("ts") < f))
+    baseline = F.array(F.lit(None).cast("timestamp"))
+    readings = (clean.select("turbine_id", "ts", "sensor_e", _days(F.col("ts")).alias("_day"))
+                .join(by_day, ["turbine_id", "_day"], "left")
+                .select("turbine_id", F.explode(F.concat(baseline, F.coalesce(preceded, F.array().cast("array<timestamp>"))))
+                        .alias("fault_start"), "sensor_e", F.lit(1).alias("_n")))
+    unseen = faults.select("turbine_id", "fault_start", F.lit(None).cast("double").alias("sensor_e"), F.lit(0).alias("_n"))
+    means = (readings.unionByName(unseen).groupBy("turbine_id", "fault_start")
+             .agg(F.sum("_n").alias("pre_readings"), F.avg("sensor_e").alias("pre_sensor_e_avg")))
+    of_turbine = F.max(F.when(F.col("fault_start").isNull(), F.col("pre_sensor_e_avg"))).over(Window.partitionBy("turbine_id"))
+    return (means.withColumn("baseline_sensor_e_avg", of_turbine).where(F.col("fault_start").isNotNull())
+            .select("turbine_id", "fault_start", "pre_readings", "pre_sensor_e_avg", "baseline_sensor_e_avg"))
 
 
 # Reference SQL (DuckDB dialect) stating the same answers over the raw tables.
