@@ -39,14 +39,18 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH,
     stripped = F.transform(lines_of(F.col("text")), lambda line, at: F.struct(
         at.alias("at"), F.when(F.length(line) >= min_length, F.btrim(line, F.lit(_BLANKS))).alias("key")))
     hashed = F.transform(F.filter(stripped, lambda x: F.length(x.key) >= min_length), lambda x: F.struct(
-        x.at.alias("at"), F.xxhash64(ascii_lower(x.key)).alias("a"),
-        F.xxhash64(F.lit(7), ascii_lower(x.key)).alias("b")))
-    lines = (docs.select("doc_id", text_key(F.col("text")).alias("text_key"), hashed.alias("lines"))
+        F.xxhash64(ascii_lower(x.key)).alias("a"), F.xxhash64(F.lit(7), ascii_lower(x.key)).alias("b"),
+        x.at.alias("at")))
+    lines = (docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.sort_array(hashed).alias("lines"))
              .where(F.size("lines") > 0))
-    # A key counts once in a document.
-    once = F.transform("lines", lambda x, i: F.struct(x.at.alias("at"), x.a.alias("a"), x.b.alias("b"), (
-        F.array_position(F.transform("lines", lambda y: y.b), x.b) == i + 1).alias("first")))
-    places = landed(lines.select("doc_id", "text_key", F.explode(once).alias("line"))
+
+    def marked(line, i):
+        """A key counts once in a document, where it stands first among its equals."""
+        before = F.get("lines", i - 1)
+        first = (i == 0) | (before.a != line.a) | (before.b != line.b)
+        return F.struct(line.at.alias("at"), line.a.alias("a"), line.b.alias("b"), first.alias("first"))
+
+    places = landed(lines.select("doc_id", "text_key", F.explode(F.transform("lines", marked)).alias("line"))
                     .select("doc_id", "text_key", "line.*"))
     shared = landed(places.groupBy("a", "b")
                     .agg(F.sum(F.col("first").cast("int")).alias("n"), F.max("doc_id").alias("last"))

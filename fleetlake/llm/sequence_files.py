@@ -16,6 +16,7 @@ gives no files.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 
@@ -28,32 +29,28 @@ from pyspark.sql import functions as F
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_TOKEN = 2
-_ENCODE_AT_ONCE = 128
+_ENCODE_AT_ONCE = 32
 
 
-def encode(docs: DataFrame, tokenizer_json: str, end_token: int = END_TOKEN) -> DataFrame:
-    """``doc_id`` and ``ids``, the little-endian 32-bit ids with the end token."""
-    def run(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        end = np.array([end_token], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _ENCODE_AT_ONCE):
-                part = batch.slice(at, _ENCODE_AT_ONCE)
-                texts = part.column("text").to_pylist()
-                found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                ids = pa.array([np.array(e.ids, "<u4").tobytes() + end for e in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
+def _encoded(batches, tokenizer_json: str, end_token: int):
+    """Small batches of ``doc_id`` and ``ids``, the little-endian 32-bit ids with the end token."""
+    # Spark already runs a task on each core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, f"doc_id {id_type}, ids binary")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    end = np.array([end_token], "<u4").tobytes()
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ENCODE_AT_ONCE):
+            part = batch.slice(at, _ENCODE_AT_ONCE)
+            found = tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.array(e.ids, "<u4").tobytes() + end for e in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
 
 
 def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
-                    length: int = SEQUENCE_LENGTH) -> DataFrame:
+                    length: int = SEQUENCE_LENGTH, end_token: int = END_TOKEN) -> DataFrame:
     """Write the files below ``folder``; a row per file with its ``part``, ``path`` and ``n_tokens``."""
     def run(batches):
         from pyspark import TaskContext
@@ -81,9 +78,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
                     pa.FixedSizeListArray.from_arrays(pa.array(m[at:end]), type=marks)], schema=schema))
             ids, mask, waiting = [a[whole:]], [m[whole:]], len(a) - whole
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _encoded(batches, tokenizer_json, end_token):
             if writer is None:
                 store.create_dir(base, recursive=True)
                 sink, beside = store.open_output_stream(own), store.open_output_stream(f"{own}.docs")
@@ -109,9 +104,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "path": [name], "n_tokens": pa.array([total], pa.int64())})
 
-    in_order = docs.select("doc_id", "text").repartitionByRange(F.asc_nulls_first("doc_id")).sortWithinPartitions(
+    in_order = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(F.asc_nulls_first("doc_id")).sortWithinPartitions(
         F.asc_nulls_first("doc_id"), "text")
-    return encode(in_order, tokenizer_json).mapInArrow(run, "part int, path string, n_tokens long")
+    return in_order.mapInArrow(run, "part int, path string, n_tokens long")
 
 
 def _ids(store, path: str):

@@ -30,7 +30,8 @@ TITLES = (r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Doctor|Doktor|Prof|Professor|Herrn?|Frau|Mon
 _TITLED = rf"(?:{TITLES}\.? )+"
 _HEX = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    # Tried once for each run of its characters, so that a very long word takes no longer than others.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     # Eight groups, or fewer around a double colon with a digit somewhere; the end may be written as IPv4.
     "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[0-9A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{6}}(?=\d+\.)\d{{1,3}}"
