@@ -73,7 +73,9 @@ def train_failure_model(training: DataFrame, seed: int = 7):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="fails_next_day", featuresCol="features",
                                     numTrees=100, maxDepth=5, seed=seed)
-    return Pipeline(stages=[assembler, forest]).fit(training)
+    # A copy has no training summary.  That holds the session, which can't be sent to tasks
+    # once the session has observed a query.
+    return Pipeline(stages=[assembler, forest]).fit(training).copy()
 
 
 def score_failure_risk(model, rows: DataFrame) -> DataFrame:

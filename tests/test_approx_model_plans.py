@@ -50,6 +50,7 @@ def test_distinct_turbines_within_five_percent(spark, sf001):
 
 
 def test_risk_model_ranks_next_day_faults(spark, sf001):
+    readings.reading_quality_report(spark, sf001)  # observes a query in this session
     scored = fleet_jobs.failure_risk_model(spark, sf001)
     labels = fleet_jobs.training_rows(spark, sf001).select("turbine_id", "day", "fails_next_day")
     rows = scored.join(labels, ["turbine_id", "day"])
