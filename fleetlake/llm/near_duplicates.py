@@ -1,11 +1,19 @@
 """Classes of near-duplicate texts by an exact n-gram Jaccard join.
 
-A text is the set of its five-word shingles.  Sets of similar size (a band)
-divide the universe of shingles into the same segments by a hash, more segments
-than two linked sets can have differences; so linked sets agree on at least one
-segment that isn't empty, and the hash of a segment's content is a key to join
-on.  A set with too few filled segments for that argument also gives one key
-for each shingle of its sorted prefix, which any linked set must share.
+A text is the set of its five-word shingles.  Sets of similar size divide the
+universe of shingles into the same segments by a hash, more segments than two
+linked sets can have differences; so linked sets agree on at least one segment
+that isn't empty, and the hash of a segment's content is a key to join on.
+
+A set needs one key more than it can have differing segments, if all sets take
+theirs in one order.  Segments made of common shingles alone come last in it,
+as their keys would cost most: documents that only share a passage don't meet.
+A set with too few filled segments also gives a key for each shingle of its
+prefix in that order, which any linked set must share.
+
+Keys travel in packed blocks and are matched bucket by bucket.  Keys made of
+common shingles may belong to any share of all sets and are joined row by row,
+where Spark can split them.
 
 Equal sets are one member.  A key's members first meet its smallest member
 alone; then only members whose classes still differ meet each other.  A class
@@ -22,8 +30,6 @@ a name.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,9 +40,14 @@ from fleetlake.llm.shared import landed
 WORDS_PER_SHINGLE = 5
 #: Two sets are linked from this percentage of common shingles on.
 PERCENT = 75
-BAND_GROWTH = 100 / PERCENT
-SPARE = 1.35
+#: Segments for each shingle of the largest sets that use them.
+SEGMENTS = 0.42
 SKETCH_BYTES = 128
+#: A shingle is common from this share of documents on.
+COMMON_SHARE = 5e-4
+#: About how many keys are matched at once.
+BUCKET_KEYS = 2_000_000
+NO_SHINGLES = np.empty(0, np.uint64)
 
 
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -62,28 +73,37 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(total)
 
 
-def most_differences(largest: int) -> int:
-    """How many shingles two linked sets may not share, if neither exceeds ``largest``."""
-    return 2 * largest * (100 - PERCENT) // (100 + PERCENT)
+def _contains(hashes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Which of ``own`` are among the sorted ``hashes``."""
+    if not len(hashes):
+        return np.zeros(len(own), bool)
+    return hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own
 
 
-def keys(own: np.ndarray) -> np.ndarray:
-    """Keys of which two linked sets share at least one."""
-    n, out = len(own), []
-    band = int(math.log(n) / math.log(BAND_GROWTH) + 1e-9)
-    # Linked sets lie in one band or in neighbouring ones; a pair of bands has keys of its own.
-    for low in (band - 1, band):
-        bound = most_differences(math.ceil(BAND_GROWTH ** (low + 2)))
-        segments = int(SPARE * bound) + 2
-        where = _mixed(own, 77) % np.uint64(segments)
+def keys(own: np.ndarray, common: np.ndarray = NO_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two linked sets share at least one, and which of them are made of common shingles."""
+    n, out, hot = len(own), [], []
+    rare = ~_contains(common, own)
+    least = -(-n * PERCENT // 100)
+    # Linked sets meet in the segments for the smaller one's size; sizes of one bit length share theirs.
+    for size in {n.bit_length(), least.bit_length()}:
+        partner = min(n * 100 // PERCENT, (1 << size) - 1 if size < n.bit_length() else n * 100 // PERCENT)
+        differences = (n + partner) * (100 - PERCENT) // (100 + PERCENT)
+        where = _mixed(own, 77) % np.uint64(int(SEGMENTS * (1 << size)) + 2)
         order = np.argsort(where, kind="stable")
         filled, first = np.unique(where[order], return_index=True)
-        content = np.add.reduceat(_mixed(own, 78)[order], first)
-        out.append(_mixed(content + filled, 100 + low + 1))
-        if len(filled) <= bound:
-            prefix = n - -(-n * PERCENT // 100) + 1
-            out.append(_mixed(own[:prefix], 5000 + low + 1))
-    return np.concatenate(out)
+        found = _mixed(np.add.reduceat(_mixed(own, 78)[order], first) + filled, 100 + size)
+        shared = ~np.logical_or.reduceat(rare[order], first)
+        if len(filled) > differences:
+            chosen = np.lexsort((found, shared))[:differences + 1]
+            found, shared = found[chosen], shared[chosen]
+        else:
+            prefix = np.lexsort((own, ~rare))[:n - least + 1]
+            out.append(_mixed(own[prefix], 5000 + size))
+            hot.append(~rare[prefix])
+        out.append(found)
+        hot.append(shared)
+    return np.concatenate(out), np.concatenate(hot)
 
 
 def sketch(own: np.ndarray) -> bytes:
@@ -92,32 +112,90 @@ def sketch(own: np.ndarray) -> bytes:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_shingles`` and ``member``, a 128-bit name of the set."""
+    """``doc_id``, ``n_shingles``, ``member`` (a 128-bit name of the set) and ``sketch``.
+
+    ``often`` lists, once in a batch, the shingles that are common in it and in how many of its rows they are.
+    """
     def run(batches):
         for batch in batches:
             sets = [shingles(t or "") for t in batch.column("text").to_pylist()]
             names = [_mixed(s, 80).sum(dtype=np.uint64).tobytes() + _mixed(s, 81).sum(dtype=np.uint64).tobytes()
                      if len(s) else None for s in sets]
+            often = [None] * len(sets)
+            if sets:
+                found, n = np.unique(np.concatenate(sets), return_counts=True)
+                kept = n >= max(3, COMMON_SHARE * len(sets))
+                often[0] = [{"shingle": s, "n": c} for s, c in zip(found[kept].view(np.int64).tolist(), n[kept].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())],
-                names=["doc_id", "n_shingles", "member"])
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
+                 pa.array([sketch(s) for s in sets], pa.binary()), pa.array(often, often_type)],
+                names=["doc_id", "n_shingles", "member", "sketch", "often"])
 
+    often_type = pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())]))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, member binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_type}, n_shingles long, member binary, sketch binary, often array<struct<shingle:long,n:long>>")
+
 
+def common_shingles(described: DataFrame) -> np.ndarray:
+    """Sorted hashes of common shingles: at most a document's mean number of them over ``COMMON_SHARE``."""
+    rows = described.count()
+    found = (described.select(F.inline("often")).groupBy("shingle").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= max(8, COMMON_SHARE * rows)).select("shingle").toArrow())
+    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
-def _index(texts: DataFrame) -> DataFrame:
-    """``id``, ``n``, ``sketch`` and ``keys`` of every distinct set."""
+
+def _postings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
+    """Blocks of ``keys`` and of the ``ids`` that hold them, by ``bucket``; common keys have no bucket."""
     def run(batches):
         for batch in batches:
-            sets = [shingles(t) for t in batch.column("text").to_pylist()]
+            found = [keys(s, common) if len(s) else (s, np.empty(0, bool))
+                     for s in map(shingles, batch.column("text").to_pylist())]
+            if not found:
+                continue
+            ids = np.repeat(batch.column("id").to_numpy(), [len(k) for k, _ in found])
+            all_keys, hot = (np.concatenate(c) for c in zip(*found))
+            bucket = np.where(hot, -1, (all_keys % np.uint64(buckets)).astype(np.int64))
+            order = np.argsort(bucket, kind="stable")
+            names, first = np.unique(bucket[order], return_index=True)
+            ends = pa.array(np.append(first, len(order)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array([sketch(s) for s in sets], pa.binary()),
-                 pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["id", "n", "sketch", "keys"])
+                [pa.array([None if b < 0 else b for b in names.tolist()], pa.int64()),
+                 pa.ListArray.from_arrays(ends, pa.array(all_keys[order].view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(ids[order]))], names=["bucket", "keys", "ids"])
+
+    return texts.mapInArrow(run, "bucket long, keys array<long>, ids array<long>")
+
 
-    return texts.mapInArrow(run, "id long, n int, sketch binary, keys array<long>")
+def _meet(block: pa.Table) -> pa.Table:
+    """``key``, its smallest member ``a`` and each member ``id``, for keys of several members.
+
+    Keys with the same members are one.
+    """
+    found, ids = (pa.chunked_array([c.flatten() for c in block.column(name).chunks], pa.int64()).to_numpy()
+                  for name in ("keys", "ids"))
+    order = np.lexsort((ids, found))
+    found, ids = found[order], ids[order]
+    new = np.append(True, (found[1:] != found[:-1]) | (ids[1:] != ids[:-1]))[:len(found)]
+    found, ids = found[new], ids[new]
+    start = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+    size = np.diff(np.append(start, len(found)))
+    start, size = start[size > 1], size[size > 1]
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(ids.view(np.uint64), 82)))
+    name, first = np.unique(sums[start + size] - sums[start], return_index=True)
+    start, size = start[first], size[first]
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return pa.table({"key": np.repeat(name, size).view(np.int64), "a": np.repeat(ids[start], size),
+                     "id": ids[np.repeat(start, size) + within]})
+
+
+def shared_keys(texts: DataFrame, common: np.ndarray, n_shingles: int) -> DataFrame:
+    """``key``, ``a`` and ``id`` of all keys that several of the texts hold."""
+    postings = landed(_postings(texts, common, n_shingles // (2 * BUCKET_KEYS) + 1))
+    rare = postings.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_meet, "key long, a long, id long")
+    hot = postings.where("bucket IS NULL").select(F.inline(F.arrays_zip("keys", "ids"))).toDF("key", "id").distinct()
+    heads = hot.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return landed(rare.union(hot.join(heads, "key").select("key", "a", "id")))
 
 
 def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -173,14 +251,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     described = landed(describe(docs))
     # A set is known by its smallest document.
     first = landed(described.where("member IS NOT NULL AND doc_id IS NOT NULL")
-                   .groupBy("member").agg(F.min("doc_id").cast("long").alias("id")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(first.select("id"), "id", "left_semi")
-    members = landed(_index(texts.where("text IS NOT NULL")))
-    postings = members.select(F.explode("keys").alias("key"), "id")
-    heads = postings.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = landed(postings.join(heads.select("key", "a"), "key"))
+                   .groupBy("member").agg(F.min("doc_id").cast("long").alias("id"), F.max("n_shingles").alias("n")))
+    texts = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
+             .join(first.select("id"), "id", "left_semi"))
+    members = described.where("member IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("id"), F.col("n_shingles").alias("n"), "sketch").join(
+        first.select("id"), "id", "left_semi")
+    total = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shared = shared_keys(texts, common_shingles(described), total)
     pairs = shared.where("a != id").select("a", F.col("id").alias("b")).distinct()
-    links = _linked(pairs, members.drop("keys"), texts)
+    links = _linked(pairs, members, texts)
     classes = components(links)
     # Members of one key whose classes still differ; the smallest member has met all others.
     labelled = landed(shared.where("a != id").join(classes, "id", "left").select(
@@ -190,7 +270,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     left, right = rest.select("key", F.col("id").alias("a"), F.col("class").alias("class_a")), rest.select(
         "key", F.col("id").alias("b"), F.col("class").alias("class_b"))
     others = left.join(right, "key").where("class_a < class_b").select("a", "b").distinct()
-    more = _linked(others, members.drop("keys"), texts)
+    more = _linked(others, members, texts)
     classes = components(links.union(more))
     named = first.join(classes, "id", "left").select("member", F.coalesce("class", "id").alias("component_id"))
     return described.join(named, "member", "left").select(

@@ -73,7 +73,19 @@ def test_linked_sets_share_a_key():
             a, b = np.sort(pool[:n]), np.sort(pool[gone:gone + n])
             common = len(np.intersect1d(a, b))
             if 100 * common >= 75 * (len(a) + len(b) - common):
-                assert np.intersect1d(near_duplicates.keys(a), near_duplicates.keys(b)).size
+                for often in (pool[:0], np.sort(pool[n // 3:]), np.sort(pool)):
+                    assert np.intersect1d(near_duplicates.keys(a, often)[0], near_duplicates.keys(b, often)[0]).size
+
+
+def test_documents_that_share_a_passage_do_not_meet_in_pairs(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(90)) + " " + passage) for i in range(1200)]
+    table = spark.createDataFrame(texts, "id long, text string")
+    described = near_duplicates.describe(table.withColumnRenamed("id", "doc_id"))
+    common = near_duplicates.common_shingles(described)
+    assert set(near_duplicates.shingles(passage)) <= set(common)
+    assert near_duplicates.shared_keys(table, common, 1200 * 136).count() < 1200
 
 
 def test_lines_in_many_documents_stay_in_the_last(docs, nothing):
