@@ -1,14 +1,10 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding, with each distinct word folded once in a task.
 
 A text is cut into words by the vocabulary's split pattern.  A fold over a
-word's bytes merges the neighbouring pieces of lowest rank until no pair has a
-rank; the ranks stand in the plan as a literal map, cut into buckets so that a
-lookup reads a few entries.  Words are folded once if they are frequent: the
-distinct words of the corpus that make up at least ``WORD_SHARE`` of it, at most
-``1 / WORD_SHARE``, form a second literal map.  Others are folded where they
-stand, so texts are never shuffled.  Decoding concatenates the pieces' bytes.
-
-Pieces are written in hexadecimal inside the plan.
+word's bytes merges the neighbouring pieces of lowest rank, the leftmost first,
+until no pair has a rank.  A task keeps the ids of the words it has met, so a
+word costs one lookup from its second time on, and texts are never shuffled.
+Decoding concatenates the pieces' bytes.
 
 Defined results: a null or empty text has no ids and decodes to no bytes;
 repeated rows are encoded one by one; a byte without a rank raises an error.
@@ -17,17 +13,18 @@ repeated rows are encoded one by one; a byte without a rank raises an error.
 from __future__ import annotations
 
 import base64
-import json
-import zlib
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The split pattern of the vocabulary, with Unicode white space spelled out.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-           r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-WORD_SHARE = 5e-6
-_NONE = 2**31 - 1
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A task forgets its words when it has met this many different ones.
+MOST_WORDS = 500_000
+ID = np.dtype("<u4")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,108 +33,84 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-class LiteralMap:
-    """A map that the plan holds as a literal.
-
-    An expression binds ``table`` once with ``_let`` and looks keys up in that, as
-    every mention of ``table`` puts a copy of the whole map into the plan.
-    """
-
-    def __init__(self, entries: dict[str, object], value_type: str):
-        self.buckets = max(1, len(entries) // 4)
-        buckets: list[dict] = [{} for _ in range(self.buckets)]
-        for key, value in entries.items():
-            buckets[zlib.crc32(key.encode()) % self.buckets][key] = value
-        self.table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-
-    def get(self, table: Column, key: Column) -> Column:
-        return F.get(table, (F.crc32(key.cast("binary")) % self.buckets).cast("int"))[key]
+def fold(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # Where the piece that starts at a byte ends (0: none starts there), and where the piece before it starts.
+    end, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = end[start]
+        if not 0 < middle < stop or end[middle] != stop:
+            continue  # one of the two pieces has merged with another since
+        end[start], end[middle] = stop, 0
+        wider = [(before[start], stop)] if start else []
+        if stop < size:
+            before[stop] = start
+            wider.append((start, end[stop]))
+        for a, b in wider:
+            if (rank := ranks.get(word[a:b])) is not None:
+                heappush(pairs, (rank, a, b))
+    return [ranks[word[i:end[i]]] for i in range(size) if end[i]]
+
+
+class Words(dict):
+    """The ids of every word met so far, as unsigned 32-bit little-endian integers."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks = ranks
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = np.array(fold(word.encode(), self.ranks), ID).tobytes()
+        return ids
 
 
 class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = LiteralMap({piece.hex().upper(): rank for piece, rank in ranks.items()}, "int")
-        pieces = [""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece.hex()
-        self.pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-        self.common = None
-
-    def fold(self, word: Column, table: Column) -> Column:
-        """The ids of one word, by the bound table of ranks."""
-        def rank(piece):
-            return self.ranks.get(table, piece)
-
-        def pair(a, b):
-            return F.coalesce(rank(F.concat(a, b)), F.lit(_NONE))
-
-        def merge(state, _):
-            lowest = F.array_min(state.ranks)
-            return F.when(F.coalesce(lowest, F.lit(_NONE)) == _NONE, state).otherwise(
-                _let(F.array_position(state.ranks, lowest).cast("int"), lambda at: _let(
-                    F.concat(F.get(state.pieces, at - 1), F.get(state.pieces, at)),
-                    lambda new: merged(state, at, new))))
-
-        def merged(state, at, new):
-            n = F.size(state.ranks)
-            left = F.when(at > 1, F.array(pair(F.get(state.pieces, at - 2), new))).otherwise(none)
-            right = F.when(at < n, F.array(pair(new, F.get(state.pieces, at + 1)))).otherwise(none)
-            return F.struct(
-                F.concat(F.slice(state.pieces, 1, at - 1), F.array(new),
-                         F.slice(state.pieces, at + 2, n)).alias("pieces"),
-                F.concat(F.slice(state.ranks, 1, F.greatest(at - 2, F.lit(0))), left, right,
-                         F.slice(state.ranks, at + 2, n)).alias("ranks"))
-
-        none = F.array().cast("array<int>")
-        digits = F.hex(word.cast("binary"))
-        bytes_ = F.transform(F.sequence(F.lit(0), F.octet_length(word) - 1),
-                             lambda i: F.substring(digits, i * 2 + 1, F.lit(2)))
-        ranks = F.transform(F.slice(bytes_, 2, F.octet_length(word)), lambda b, i: pair(
-            F.substring(digits, i * 2 + 1, F.lit(2)), b))
-        start = F.struct(bytes_.alias("pieces"), ranks.alias("ranks"))
-        pieces = F.aggregate(bytes_, start, merge).pieces
-        return F.transform(pieces, lambda p: F.coalesce(
-            rank(p), F.raise_error(F.lit("byte without a rank")).cast("int")))
-
-    def learn_common_words(self, texts: DataFrame, share: float = WORD_SHARE) -> "BytePairs":
-        """Fold the frequent words of the column ``text`` once."""
-        counts = (texts.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-        counts = counts.persist()
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        # At most 1 / share words reach this share.
-        found = counts.where(F.col("n") >= max(2.0, share * total)).select(
-            "word", _let(self.ranks.table, lambda table: self.fold(F.col("word"), table)).alias("ids")).collect()
-        counts.unpersist()
-        self.common = LiteralMap({r.word: r.ids for r in found}, "array<int>") if found else None
-        return self
+        self.ranks = ranks
 
-    def encode(self, text: str) -> Column:
-        """The ids of a text column."""
-        def every_word(ranks, common):
-            return F.flatten(F.transform(words(text), lambda word: F.coalesce(
-                common_words.get(common, word), self.fold(word, ranks))))
-
-        common_words = self.common or LiteralMap({}, "array<int>")
-        return _let(self.ranks.table, lambda ranks: _let(common_words.table, lambda common: every_word(ranks, common)))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes of an array of ids."""
-        return _let(self.pieces, lambda pieces: F.unhex(F.concat_ws("", F.transform(ids, lambda i: F.get(pieces, i)))))
+    def encoder(self):
+        """A function from a text to its ids, as bytes."""
+        import regex
 
+        split, words = regex.compile(PATTERN).findall, Words(self.ranks)
 
-def words(text: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
+        def encode(text: str | None) -> bytes:
+            if len(words) > MOST_WORDS:
+                words.clear()
+            return b"".join(map(words.__getitem__, split(text or "")))
 
+        return encode
 
-def little_endian(ids: Column) -> Column:
-    """The ids as unsigned 32-bit integers in one binary value."""
-    def four(i):
-        digits = F.lpad(F.hex(i), 8, "0")
-        return F.concat(*[F.substring(digits, at, 2) for at in (7, 5, 3, 1)])
+    def decoder(self):
+        """A function from ids, as bytes, to the text's bytes."""
+        pieces = {rank: piece for piece, rank in self.ranks.items()}
+        return lambda ids: b"".join(map(pieces.__getitem__, np.frombuffer(ids, ID).tolist()))
 
-    return F.unhex(F.concat_ws("", F.transform(ids, four)))
+    def encode(self, text: str) -> Column:
+        """The ids of a text column."""
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = self.encoder()
+            for texts in batches:
+                ids = [encode(t.as_py()) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)]) // ID.itemsize
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                               pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+        return F.arrow_udf(run, "array<int>")(F.col(text))
+
+    def round_trip(self, text: str) -> Column:
+        """``ids`` of a text column, four little-endian bytes each, and the bytes ``decoded`` from them."""
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode, decode = self.encoder(), self.decoder()
+            for texts in batches:
+                ids = [encode(t.as_py()) for t in texts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array(map(decode, ids), pa.binary())], ["ids", "decoded"])
+
+        return F.arrow_udf(run, "struct<ids:binary,decoded:binary>")(F.col(text))

@@ -73,18 +73,10 @@ def token_sequence_files(spark: SparkSession, folder: str, tokenizer_dir: str |
 
 def byte_pair_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-pair ids and of the bytes they decode to."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return byte_pair_columns(docs, tokenizer_dir)
-
-
-def byte_pair_columns(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pairs = byte_pairs.BytePairs(ranks).learn_common_words(docs)
-    # One array holds the ids for all three results.
-    results = F.transform(F.array(pairs.encode("text")), lambda ids: F.struct(
-        F.size(ids).cast("long").alias("n_tokens"), F.sha2(byte_pairs.little_endian(ids), 256).alias("ids_sha256"),
-        F.sha2(pairs.decode(ids), 256).alias("decoded_sha256")))
-    return docs.select("doc_id", F.inline(results))
+    coded = table(spark, folder, "documents").select("doc_id", byte_pairs.BytePairs(ranks).round_trip("text").alias("text"))
+    return coded.select("doc_id", (F.octet_length("text.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("text.ids", 256).alias("ids_sha256"), F.sha2("text.decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

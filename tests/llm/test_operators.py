@@ -220,16 +220,21 @@ def test_byte_pairs_equal_the_public_encoder(docs, nothing):
     import tiktoken
 
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pattern = byte_pairs.PATTERN.replace(r"\p{IsWhite_Space}+(?!\P{IsWhite_Space})", r"\s+(?!\S)").replace(
-        r"[^\p{IsWhite_Space}", r"[^\s").replace(r"\p{IsWhite_Space}", r"\s")
-    public = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    pairs = byte_pairs.BytePairs(ranks).learn_common_words(docs)
-    rows = docs.select("text", pairs.encode("text").alias("ids")).select(
-        "text", "ids", pairs.decode(F.col("ids")).alias("bytes")).collect()
-    for r in rows:
+    public = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pairs = byte_pairs.BytePairs(ranks)
+    odd = ["a\x1c\x1f b\x85\u200b\u3000  c", "\n\n  \t x'll I'VE ١٢³ 👩‍👩‍👧  ", "<|endoftext|>", " " * 999 + "e\u0301"]
+    table = docs.select("text").union(docs.sparkSession.createDataFrame([(t,) for t in odd], "text string"))
+    for r in table.select("text", pairs.encode("text").alias("ids"), pairs.round_trip("text").alias("both")).collect():
         assert r.ids == public.encode_ordinary(r.text or "")
-        assert bytes(r.bytes) == (r.text or "").encode()
-    assert byte_pairs.BytePairs(ranks).learn_common_words(nothing).common is None
+        assert np.frombuffer(r.both.ids, "<u4").tolist() == r.ids
+        assert bytes(r.both.decoded) == (r.text or "").encode()
+    assert nothing.select(pairs.encode("text")).count() == 0
+
+
+def test_a_word_of_a_million_letters_is_folded():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pairs, word = byte_pairs.BytePairs(ranks), "".join(random.Random(2).choices("abcdefgh", k=10**6))
+    assert pairs.decoder()(pairs.encoder()(word)) == word.encode()
 
 
 def test_sequence_files_hold_every_token(docs, nothing, tmp_path):
