@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``source`` and the byte-pair ``ids`` of every document."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pairs = byte_pairs.BytePairs(ranks).learn_common_words(docs)
-    return docs.select("doc_id", "source", pairs.encode("text").alias("ids"))
+    return docs.select("doc_id", "source", byte_pairs.BytePairs(ranks).encode("text").alias("ids"))
 
 
 STAGES = [
