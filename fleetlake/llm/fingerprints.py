@@ -1,11 +1,12 @@
 """Document fingerprints that tell what changed between versions.
 
 A text's clauses are hashed to 64-bit digests and kept in invertible Bloom
-lookup tables of growing size.  Subtracting two tables of one size cancels what
+lookup tables: a few small ones of fixed, growing sizes, and one large enough to
+list the text's own digests.  Subtracting two tables of one size cancels what
 the texts share; peeling the rest gives the digests that differ.  If a small
 table holds too many differences to peel, the next larger one is tried, and at
-last both sets are listed from their own largest tables, which are built until
-they can be.  The likeness is the share of common digests in all digests.
+last both sets are listed from their own largest tables.  The likeness is the
+share of common digests in all digests.
 
 Defined results: a null text counts as empty; texts without any clause are
 wholly alike (1.0) and share nothing with others (0.0); repeated rows get equal
@@ -16,8 +17,9 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterable
+from operator import sub, xor
 
-import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,76 +27,87 @@ from pyspark.sql import functions as F
 CLAUSE_ENDS = re.compile(r"[.,;:!?\n。、，！？]+")
 SMALLEST = 24
 GROWTH = 4
-#: One cell: how many digests it holds, and the XOR of them and of their checks.
-CELL = np.dtype([("n", "<i4"), ("key", "<u8"), ("check", "<u4")])
+#: A cell is stored as the XOR of its digests (8 bytes), that of their checks (2) and their number modulo 256.
+CELL_BYTES = 11
 
 
-def digests(text: str) -> np.ndarray:
+def checked(digest: int) -> int:
+    """A digest with its check above it."""
+    return digest | (digest * 0x9E3779B97F4A7C15 >> 56 & 0xFFFF) << 64
+
+
+def digests(text: str) -> set[int]:
     clauses = {c for part in CLAUSE_ENDS.split(text) if (c := part.strip())}
-    return np.fromiter((xxhash.xxh3_64_intdigest(c) for c in clauses), np.uint64, len(clauses))
-
-
-def _mixed(keys: np.ndarray, salt: int) -> np.ndarray:
-    x = keys * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt * 0x632BE59BD9B4E019 % (1 << 64))
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-def _add(table: np.ndarray, keys: np.ndarray, signs: np.ndarray) -> None:
-    third = len(table) // 3
-    checks = (_mixed(keys, 9) >> np.uint64(32)).astype(np.uint32)
-    for i in range(3):
-        at = (_mixed(keys, i + 1) % np.uint64(third)).astype(np.int64) + i * third
-        np.add.at(table["n"], at, signs)
-        np.bitwise_xor.at(table["key"], at, keys)
-        np.bitwise_xor.at(table["check"], at, checks)
-
-
-def peel(table: np.ndarray) -> np.ndarray | None:
-    """The digests that a table holds, or None if it can't be emptied."""
-    table, found = table.copy(), []
-    while True:
-        one = table[np.abs(table["n"]) == 1]
-        one = one[(_mixed(one["key"], 9) >> np.uint64(32)).astype(np.uint32) == one["check"]]
-        if not len(one):
-            break
-        keys, first = np.unique(one["key"], return_index=True)
-        _add(table, keys, -one["n"][first])
-        found.append(keys)
-        if sum(map(len, found)) > len(table):
-            return None
-    if table["n"].any() or table["key"].any():
-        return None
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return {checked(xxhash.xxh3_64_intdigest(c)) for c in clauses}
+
+
+class Table:
+    """Each digest stands in one cell of each third."""
+
+    def __init__(self, size: int, keys: Iterable[int] = ()):
+        self.third = size // 3
+        self.n, self.keys = [0] * (3 * self.third), [0] * (3 * self.third)
+        for key in keys:
+            for at in self.places(key):
+                self.n[at] += 1
+                self.keys[at] ^= key
+
+    def places(self, key: int) -> tuple[int, int, int]:
+        third = self.third
+        rest, a = divmod(key, third)
+        rest, b = divmod(rest, third)
+        return a, third + b, 2 * third + rest % third
+
+    def minus(self, other: "Table") -> "Table":
+        rest = Table(0)
+        rest.third = self.third
+        rest.n, rest.keys = list(map(sub, self.n, other.n)), list(map(xor, self.keys, other.keys))
+        return rest
+
+    def peel(self) -> set[int] | None:
+        """The digests in the table, which this empties, or None if it can't be emptied."""
+        found, n, keys = set(), self.n, self.keys
+        single = [at for at, count in enumerate(n) if count in (1, -1)]
+        while single:
+            at = single.pop()
+            count, key = n[at], keys[at]
+            if count not in (1, -1) or key != checked(key & 0xFFFFFFFFFFFFFFFF) or key in found:
+                continue
+            found.add(key)
+            for place in self.places(key):
+                n[place] -= count
+                keys[place] ^= key
+                if n[place] in (1, -1):
+                    single.append(place)
+        return None if any(n) or any(keys) else found
+
+    def to_bytes(self) -> bytes:
+        return b"".join([(key | (n & 255) << 80).to_bytes(CELL_BYTES, "little") for n, key in zip(self.n, self.keys)])
 
 
 class Fingerprint:
     def __init__(self, text: str):
         keys = digests(text)
-        self.n, self.tables, size = len(keys), [], SMALLEST
-        while True:
-            table = np.zeros(size, CELL)
-            _add(table, keys, np.ones(len(keys), np.int32))
-            self.tables.append(table)
-            if size >= 1.3 * self.n and peel(table) is not None:
-                break
-            size *= GROWTH
+        size = 4 * len(keys) // 3 + 6
+        while (listed := Table(size, keys).peel()) != keys:
+            size += size // 4 + 3
+        self.listed, self.largest, self.tables = listed, Table(size, keys), []
+        step = SMALLEST
+        while step < size:
+            self.tables.append(Table(step, keys))
+            step *= GROWTH
 
     def to_text(self) -> str:
-        return base64.b64encode(b"".join(t.tobytes() for t in self.tables)).decode()
+        return base64.b64encode(b"".join(t.to_bytes() for t in [*self.tables, self.largest])).decode()
 
     def likeness(self, other: "Fingerprint") -> float:
-        changed = None
         for a, b in zip(self.tables, other.tables):
-            rest = np.empty(len(a), CELL)
-            rest["n"], rest["key"], rest["check"] = (
-                a["n"] - b["n"], a["key"] ^ b["key"], a["check"] ^ b["check"])
-            if (found := peel(rest)) is not None:
+            if (found := a.minus(b).peel()) is not None:
                 changed = len(found)
                 break
-        if changed is None:
-            changed = len(np.setxor1d(peel(self.tables[-1]), peel(other.tables[-1])))
-        union = (self.n + other.n + changed) / 2
+        else:
+            changed = len(self.listed ^ other.listed)
+        union = (len(self.listed) + len(other.listed) + changed) / 2
         return 1 - changed / union if union else 1.0
 
 
