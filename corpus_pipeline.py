@@ -31,10 +31,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates: that with the smallest id."""
+    """One document of each class of near duplicates: that with the smallest id, once if its row is repeated.
+
+    Documents without an id and different texts under one id all stay.
+    """
     classes = near_duplicates.near_duplicate_classes(docs)
     others = classes.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
