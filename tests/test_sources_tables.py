@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
 import pytest
@@ -13,7 +14,7 @@ from fleetlake.operators import parts
 from fleetlake.plans import landing
 from fleetlake.sources import files, tables
 from fleetlake.sources.urls import fetch_csv_urls
-from fleetlake.sources.workbooks import read_xlsx_sheet, scan_workbooks
+from fleetlake.sources.workbooks import decode_sheet, read_xlsx_sheet, scan_workbooks, xlsx_rows
 
 
 def scratch() -> str:
@@ -87,6 +88,24 @@ def test_workbooks_named_sheet_blank_header_and_empty_cell(spark):
         (0, "a", "1.5"), (0, "c", "2"), (1, "b", None)]
 
 
+def test_long_sheets_are_decoded_in_parts(spark):
+    made_up = [[None, "name"], *[[str(i), f"row {i}"] for i in range(25_000)]]
+    content = made_up_workbook(made_up)
+    assert read_xlsx_sheet(content, "Sheet1") == made_up
+    rows = xlsx_rows(content, "Sheet1")
+    tracemalloc.start()
+    assert sum(1 for _ in rows) == len(made_up)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+    assert max(map(len, decode_sheet(content, "Sheet1"))) <= 10_000
+    folder = scratch()
+    with open(os.path.join(folder, "long.xlsx"), "wb") as f:
+        f.write(content)
+    got = scan_workbooks(spark, folder, ["name"]).collect()
+    assert sorted((r["incremental_id"], r["name"]) for r in got) == [(i, f"row {i}") for i in range(25_000)]
+
+
 def test_urls_fetch_on_executors_and_fail_loudly(spark):
     folder = scratch()
     good = write_csv(folder, "t1.csv", "turbine_id,lat\nx,1.5\ny,\n")
