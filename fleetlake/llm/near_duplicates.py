@@ -20,7 +20,9 @@ alone; then only members whose classes still differ meet each other.  A class
 of thousands of copies therefore costs a row per copy and key, not per pair,
 and no link between different texts is lost.  Before two sets are compared
 exactly, bit sketches rule out most pairs: differing bits never outnumber
-differing shingles.
+differing shingles.  Short sketches are compared where pairs arise, so sets that
+only share a passage aren't written as pairs; large sets also have sketches that
+grow with them.  Only the texts of the pairs left are moved.
 
 Defined results: a text with fewer than five words is one shingle; a null text
 or one without words has no shingle and is linked with nothing; repeated rows
@@ -30,9 +32,12 @@ a name.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.shared import landed
@@ -42,7 +47,7 @@ WORDS_PER_SHINGLE = 5
 PERCENT = 75
 #: Segments for each shingle of the largest sets that use them.
 SEGMENTS = 0.42
-SKETCH_BYTES = 128
+SKETCH_LONGS = 16
 #: A shingle is common from this share of documents on.
 COMMON_SHARE = 5e-4
 #: About how many keys are matched at once.
@@ -106,13 +111,27 @@ def keys(own: np.ndarray, common: np.ndarray = NO_SHINGLES) -> tuple[np.ndarray,
     return np.concatenate(out), np.concatenate(hot)
 
 
-def sketch(own: np.ndarray) -> bytes:
-    odd = np.bincount((_mixed(own, 79) % np.uint64(8 * SKETCH_BYTES)).astype(np.int64), minlength=8 * SKETCH_BYTES) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+def sketch(own: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """For each of ``64 * longs`` bits, whether an odd number of shingles falls on it."""
+    odd = np.bincount((_mixed(own, 79) % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def wide_sketch(own: np.ndarray) -> bytes | None:
+    """A sketch of two to four bits for each shingle, if that is more than ``sketch`` has."""
+    longs = 1 << (len(own) // 32).bit_length()
+    return sketch(own, longs).tobytes() if longs > SKETCH_LONGS else None
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """In how many bits two sketches differ, once the longer is folded to the shorter's length."""
+    size = min(len(one), len(other))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), axis=0) for x in (one, other)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum(dtype=np.int64))
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``member`` (a 128-bit name of the set) and ``sketch``.
+    """``doc_id``, ``n_shingles``, ``member`` (a 128-bit name of the set), ``sketch`` and ``wide``.
 
     ``often`` lists, once in a batch, the shingles that are common in it and in how many of its rows they are.
     """
@@ -128,13 +147,15 @@ def describe(docs: DataFrame) -> DataFrame:
                 often[0] = [{"shingle": s, "n": c} for s, c in zip(found[kept].view(np.int64).tolist(), n[kept].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
-                 pa.array([sketch(s) for s in sets], pa.binary()), pa.array(often, often_type)],
-                names=["doc_id", "n_shingles", "member", "sketch", "often"])
+                 pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([wide_sketch(s) for s in sets], pa.binary()), pa.array(often, often_type)],
+                names=["doc_id", "n_shingles", "member", "sketch", "wide", "often"])
 
     often_type = pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())]))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, member binary, sketch binary, often array<struct<shingle:long,n:long>>")
+        run, f"doc_id {id_type}, n_shingles long, member binary, sketch array<long>, wide binary, "
+             "often array<struct<shingle:long,n:long>>")
 
 
 def common_shingles(described: DataFrame) -> np.ndarray:
@@ -198,14 +219,26 @@ def shared_keys(texts: DataFrame, common: np.ndarray, n_shingles: int) -> DataFr
     return landed(rare.union(hot.join(heads, "key").select("key", "a", "id")))
 
 
+def _both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """The pairs ``a``, ``b`` with the table's columns for each side."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _may_link() -> Column:
+    """False for pairs whose sketches differ in more bits than linked sets can."""
+    differ = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
+
+
 def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are linked."""
     def plausible(batches):
         for batch in batches:
-            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
-                    for c in ("sketch_a", "sketch_b")]
-            differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
-            n = batch.column("n_a").to_numpy().astype(np.int64) + batch.column("n_b").to_numpy()
+            differ = np.array([differing_bits(x, y) if x and y else 0 for x, y in zip(
+                batch.column("wide_a").to_pylist(), batch.column("wide_b").to_pylist())], np.int64)
+            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * n))
 
     def verify(batches):
@@ -217,13 +250,10 @@ def _linked(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame
                 good.append(100 * common >= PERCENT * (len(s) + len(t) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def both(rows, table, *columns):
-        for side in ("a", "b"):
-            rows = rows.join(table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-        return rows
-
-    likely = both(pairs, members, "n", "sketch").mapInArrow(plausible, "a long, b long")
-    return landed(both(landed(likely), texts, "text").mapInArrow(verify, "a long, b long"))
+    likely = landed(_both(landed(pairs), members, "n", "wide").mapInArrow(plausible, "a long, b long").distinct())
+    # The size of this table tells Spark that it needn't move the texts to find those of the pairs.
+    needed = landed(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    return landed(_both(likely, texts.join(needed, "id", "left_semi"), "text").mapInArrow(verify, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -252,25 +282,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # A set is known by its smallest document.
     first = landed(described.where("member IS NOT NULL AND doc_id IS NOT NULL")
                    .groupBy("member").agg(F.min("doc_id").cast("long").alias("id"), F.max("n_shingles").alias("n")))
-    texts = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-             .join(first.select("id"), "id", "left_semi"))
-    members = described.where("member IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("id"), F.col("n_shingles").alias("n"), "sketch").join(
-        first.select("id"), "id", "left_semi")
+    # The ids left out are few and can be sent to the texts, which needn't move then.
+    others = landed(described.where("member IS NOT NULL AND doc_id IS NOT NULL")
+                    .select(F.col("doc_id").cast("long").alias("id")).distinct().join(first.select("id"), "id", "left_anti"))
+    texts = (docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
+             .join(others, "id", "left_anti"))
+    members = landed(described.where("member IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("id"), F.col("n_shingles").alias("n"), "sketch", "wide").join(
+        first.select("id"), "id", "left_semi"))
     total = first.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     shared = shared_keys(texts, common_shingles(described), total)
     pairs = shared.where("a != id").select("a", F.col("id").alias("b")).distinct()
-    links = _linked(pairs, members, texts)
+    links = _linked(_both(pairs, members, "n", "sketch").where(_may_link()).select("a", "b"), members, texts)
     classes = components(links)
     # Members of one key whose classes still differ; the smallest member has met all others.
     labelled = landed(shared.where("a != id").join(classes, "id", "left").select(
         "key", "id", F.coalesce("class", "id").alias("class")))
     mixed = labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rest = labelled.join(mixed.select("key"), "key", "left_semi")
-    left, right = rest.select("key", F.col("id").alias("a"), F.col("class").alias("class_a")), rest.select(
-        "key", F.col("id").alias("b"), F.col("class").alias("class_b"))
-    others = left.join(right, "key").where("class_a < class_b").select("a", "b").distinct()
-    more = _linked(others, members, texts)
+    rest = landed(labelled.join(mixed.select("key"), "key", "left_semi")).join(members.select("id", "n", "sketch"), "id")
+    left, right = (rest.select("key", F.col("id").alias(side), *[
+        F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "sketch")]) for side in ("a", "b"))
+    apart = left.join(right, "key").where((F.col("class_a") < F.col("class_b")) & _may_link()).select("a", "b").distinct()
+    more = _linked(apart, members, texts)
     classes = components(links.union(more))
     named = first.join(classes, "id", "left").select("member", F.coalesce("class", "id").alias("component_id"))
     return described.join(named, "member", "left").select(

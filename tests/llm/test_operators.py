@@ -88,6 +88,36 @@ def test_documents_that_share_a_passage_do_not_meet_in_pairs(spark):
     assert near_duplicates.shared_keys(table, common, 1200 * 136).count() < 1200
 
 
+def test_large_sets_with_a_shared_passage_are_ruled_out_by_their_sketches():
+    pool = np.unique(np.random.default_rng(5).integers(0, 2**63, 9000).astype(np.uint64))
+    np.random.default_rng(6).shuffle(pool)
+    for n in (1000, 1030, 4000):
+        first, half, linked = pool[:n], pool[n // 2:n + n // 2], pool[n // 10:n + n // 25]
+        wide = [near_duplicates.wide_sketch(s) for s in (first, half, linked)]
+        assert 175 * near_duplicates.differing_bits(wide[0], wide[1]) > 25 * 2 * n
+        assert 175 * near_duplicates.differing_bits(wide[0], wide[2]) <= 25 * (n + len(linked))
+
+
+def test_only_texts_of_likely_pairs_are_moved(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(2000))
+    texts = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(2200)) + " " + passage) for i in range(12)]
+    texts.append((12, texts[3][1] + " and a few more words"))
+    pairs, landed = [], near_duplicates.landed
+
+    def recorded(df):
+        out = landed(df)
+        if out.columns == ["a", "b"]:
+            pairs.append({tuple(sorted(r)) for r in out.collect()})
+        return out
+
+    monkeypatch.setattr(near_duplicates, "landed", recorded)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(12)} | {12: 3}
+    # Each search ends with the likely pairs and those of them that are linked.
+    assert {(3, 12)} in pairs and sum(len(p) > 1 for p in pairs) <= 2
+
+
 def test_lines_in_many_documents_stay_in_the_last(docs, nothing):
     rows = {r.doc_id: r for r in line_dedup.drop_shared_lines(docs).collect()}
     holders = rows_with_line(docs)
