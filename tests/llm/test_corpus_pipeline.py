@@ -13,6 +13,13 @@ def test_near_duplicates_leave_one_row_of_each_class(spark, tiny):
     assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)
 
 
+def test_dropping_near_duplicates_leaves_texts_where_they_are(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, tiny)
+    plan = left._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_every_stage_runs_and_encodes_whole_texts(spark, tiny):
     tokens = corpus_pipeline.run(spark, tiny)
     assert tokens.columns == ["doc_id", "source", "ids"]
