@@ -2,9 +2,10 @@
 
 Documents are encoded, sorted by id and laid end to end.  Each task writes one
 Arrow file whose record batches hold ``ids`` and ``mask`` as fixed-size lists,
-so sequence i of a memory-mapped file is found without reading the others.  A
-mask value is 0 for padding at a file's end, 1 for a token and 2 for the token
-that ends a document.  A second file beside it lists the documents' ids.
+so sequence i of a memory-mapped file is found without reading the others.  Ids
+take two bytes if the vocabulary allows it, else four.  A mask value is one bit:
+true for the token that ends a document, false for any other and null for
+padding at a file's end.  A second file beside it lists the documents' ids.
 
 A file is written under a name of its own and then moved into place, so a
 repeated task leaves one whole file.
@@ -32,6 +33,14 @@ END_TOKEN = 2
 _ENCODE_AT_ONCE = 32
 
 
+def id_type(tokenizer_json: str, end_token: int) -> pa.DataType:
+    """The smallest type that holds every id of the vocabulary and the end token."""
+    from tokenizers import Tokenizer
+
+    largest = max(end_token, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
+    return pa.uint16() if largest < 1 << 16 else pa.uint32()
+
+
 def _encoded(batches, tokenizer_json: str, end_token: int):
     """Small batches of ``doc_id`` and ``ids``, the little-endian 32-bit ids with the end token."""
     # Spark already runs a task on each core.
@@ -52,13 +61,15 @@ def _encoded(batches, tokenizer_json: str, end_token: int):
 def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
                     length: int = SEQUENCE_LENGTH, end_token: int = END_TOKEN) -> DataFrame:
     """Write the files below ``folder``; a row per file with its ``part``, ``path`` and ``n_tokens``."""
+    kind = id_type(tokenizer_json, end_token)
+
     def run(batches):
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
-        row = pa.list_(pa.uint32(), length)
-        marks = pa.list_(pa.uint8(), length)
+        row = pa.list_(kind, length)
+        marks = pa.list_(pa.bool_(), length)
         schema = pa.schema([("ids", row), ("mask", marks)])
         per_batch = length * SEQUENCES_PER_BATCH
         name, own = f"{base}/part-{part:05d}.arrow", f"{base}/.{uuid.uuid4().hex}"
@@ -67,15 +78,17 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
         def flush(last: bool):
             nonlocal ids, mask, waiting
             a, m = np.concatenate(ids), np.concatenate(mask)
+            size = len(a)
             if last:
-                fill = -len(a) % length
+                fill = -size % length
                 a, m = np.pad(a, (0, fill)), np.pad(m, (0, fill))
+            padding = np.arange(len(a)) >= size
             whole = len(a) if last else len(a) // per_batch * per_batch
             for at in range(0, whole, per_batch):
                 end = min(whole, at + per_batch)
                 writer.write_batch(pa.RecordBatch.from_arrays([
                     pa.FixedSizeListArray.from_arrays(pa.array(a[at:end]), type=row),
-                    pa.FixedSizeListArray.from_arrays(pa.array(m[at:end]), type=marks)], schema=schema))
+                    pa.FixedSizeListArray.from_arrays(pa.array(m[at:end], mask=padding[at:end]), type=marks)], schema=schema))
             ids, mask, waiting = [a[whole:]], [m[whole:]], len(a) - whole
 
         for batch in _encoded(batches, tokenizer_json, end_token):
@@ -86,9 +99,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_json: str,
                 names = pa.ipc.new_file(beside, pa.schema([("doc_id", batch.schema.field("doc_id").type)]))
             names.write_batch(pa.RecordBatch.from_arrays([batch.column("doc_id")], names=["doc_id"]))
             for value in batch.column("ids"):
-                a = np.frombuffer(value.as_buffer(), "<u4")
-                m = np.ones(len(a), np.uint8)
-                m[-1] = 2
+                a = np.frombuffer(value.as_buffer(), "<u4").astype(kind.to_pandas_dtype())
+                m = np.zeros(len(a), bool)
+                m[-1] = True
                 ids.append(a)
                 mask.append(m)
                 waiting += len(a)
@@ -134,14 +147,17 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                     for k in range(reader.num_record_batches):
                         block = reader.get_batch(k)
                         ids = block.column("ids").flatten().to_numpy()
-                        mask = block.column("mask").flatten().to_numpy()
+                        mask = block.column("mask").flatten()
+                        # Padding follows a file's last document.
+                        ends = np.flatnonzero(mask.fill_null(False).to_numpy(zero_copy_only=False)) + 1
+                        tokens = len(mask) - mask.null_count
                         out, first = [], 0
-                        for end in (np.flatnonzero(mask == 2) + 1).tolist():
+                        for end in ends.tolist():
                             crc = zlib.crc32(ids[first:end].astype("<u4").tobytes(), crc)
                             size += end - first
                             out.append((next(names), begin, size, crc))
                             begin, first, size, crc = begin + size, end, 0, 0
-                        rest = ids[first:][mask[first:] > 0]
+                        rest = ids[first:tokens]
                         crc, size = zlib.crc32(rest.astype("<u4").tobytes(), crc), size + len(rest)
                         if out:
                             yield pa.RecordBatch.from_arrays(

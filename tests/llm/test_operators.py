@@ -282,6 +282,14 @@ def test_sequence_files_hold_every_token(docs, nothing, tmp_path):
         start += len(ids)
 
 
+def test_sequence_files_take_little_more_than_two_bytes_a_token(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        text = f.read()
+    rows = spark.createDataFrame([(i, f"{i} small words " * 2000) for i in range(20)], "doc_id long, text string")
+    (file,) = sequence_files.write_sequences(rows.coalesce(1), str(tmp_path / "a"), text).collect()
+    assert os.path.getsize(file.path) < 2.3 * file.n_tokens
+
+
 def backoff_model(texts):
     """``p(word, *context)`` by plain counting, and all words."""
     counts = Counter()
