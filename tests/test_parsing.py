@@ -35,6 +35,20 @@ def test_event_time_is_utc_whatever_the_session_zone(spark):
     assert got == [1740787220542000, None, None, None, None, None, None]
 
 
+def test_event_times_must_exist_in_the_calendar(spark):
+    texts = ["2025-03-01 24:00:00.000", "2025-03-01 23:59:60.000", "0000-01-01 00:00:00.000", "2025-13-01 00:00:00.000",
+             "2025-03-01 00:00:00.000\n", "0001-01-01 00:00:00.000"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_event_time("t"))).collect()]
+    assert got == [None] * 5 + [-62135596800]
+
+
+def test_a_number_is_cast_once(spark, capsys):
+    df = spark.range(3).select(F.col("id").cast("string").alias("v"))
+    df.select(parse_double("v")).explain("codegen")
+    assert capsys.readouterr().out.count("processFloatingPointSpecialLiterals") == 1
+
+
 def test_ids(spark):
     df = spark.createDataFrame([(" AbC ",), ("",), ("  ",), (None,)], "v string")
     assert [r[0] for r in df.select(normalize_id("v")).collect()] == ["abc", None, None, None]
