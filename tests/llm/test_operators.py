@@ -267,6 +267,17 @@ def test_a_word_of_a_million_letters_is_folded():
     assert pairs.decoder()(pairs.encoder()(word)) == word.encode()
 
 
+def test_ids_of_a_large_batch_leave_in_small_parts(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(byte_pairs.F, "arrow_udf", lambda run, _: lambda column: run)
+    monkeypatch.setattr(byte_pairs.F, "col", str)
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for run in (byte_pairs.BytePairs(ranks).encode("text"), byte_pairs.BytePairs(ranks).round_trip("text")):
+        sizes = [len(part) for part in run(iter([pa.array(["some words"] * 1000)]))]
+        assert sum(sizes) == 1000 and max(sizes) <= 100
+
+
 def test_sequence_files_hold_every_token(docs, nothing, tmp_path):
     from tokenizers import Tokenizer
 
